@@ -5,6 +5,10 @@ by a hot key moves all of that key's rows into one task. Instead we range-partit
 (group, order), so a large group spans several balanced partitions, number rows inside
 each partition, and add the number of rows of the same group in earlier partitions.
 The per-(partition, group) counts are a small table: one row per group per partition.
+
+The numbered rows are materialised once in the shared checkpoint folder, so the rows
+and the counts are guaranteed to come from the same range partitioning (range bounds
+are sampled, and a recomputation over differently ordered input could move them).
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buildlens.session import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -30,7 +36,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "position"
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(within or [])
     sort = [F.col(k) for k in keys] + list(order)
-    ranged = (
+    ranged = cut_lineage(
         df.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn("_mid", F.monotonically_increasing_id())
