@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock for all timestamp arithmetic, adaptive
@@ -50,10 +52,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise df in the shared checkpoint folder and return a plan that reads it.
+    """Write df as a Parquet table in the shared checkpoint folder and return a plan
+    that reads it.
 
     Survives executor loss (the data lives on shared storage, not on executors) and
-    keeps the plans of iterative jobs from growing with each round.
+    keeps the plans of iterative jobs from growing with each round. One job writes the
+    table; reading it back is a plain file scan.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/buildlens-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
