@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from buildlens.operators import logs
 from buildlens.plans._io import output_dir, write_result
-from buildlens.sources.tables import read_tables
+from buildlens.sources.tables import read_tables, spread
 
 
 def _lines(spark: SparkSession, location: str) -> DataFrame:
-    return logs.assemble_log_lines(read_tables(spark, location).log_chunks)
+    return logs.assemble_log_lines(spread(read_tables(spark, location).log_chunks))
 
 
 def _clean_lines(spark: SparkSession, location: str) -> DataFrame:

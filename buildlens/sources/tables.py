@@ -84,3 +84,13 @@ def table_quality(tables: dict[str, DataFrame]) -> DataFrame:
 def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast df's columns to a declared schema, in its order."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster before CPU-heavy per-row work when its files give
+    fewer partitions than the cluster has cores (a few large row groups, say). Scans
+    that are already wide are left as they are, so big inputs pay no extra shuffle."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
