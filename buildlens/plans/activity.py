@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from buildlens.operators import events, reports, repos
 from buildlens.operators.policy import admit_changes
 from buildlens.plans.defaults import DEFAULT_NOW
+from buildlens.session import cut_lineage
 from buildlens.sources import deliveries as d
 from buildlens.sources.tables import read_tables, spread
 
 
 def _decoded(spark: SparkSession, location: str) -> DataFrame:
-    return d.decode_deliveries(spread(read_tables(spark, location).deliveries))
+    """Decoded deliveries, stored once so every event extractor reads a plain column."""
+    return cut_lineage(d.decode_deliveries(spread(read_tables(spark, location).deliveries)))
 
 
 def admitted_events(spark: SparkSession, location: str) -> DataFrame:
