@@ -212,3 +212,132 @@ def update_failure_cache(failed_builds: DataFrame, attrs: DataFrame, builds: Dat
         "project_id", "derivation").agg(
         F.max_by(F.struct("timestamp", "url"), "timestamp").alias("_w")).select(
         "project_id", "derivation", "_w.timestamp", "_w.url")
+
+
+def _finished(status: Column) -> Column:
+    return ~status.isin("pending", "building")
+
+
+def apply_attribute_results(attrs: DataFrame, results: DataFrame) -> DataFrame:
+    """Fold job starts and completions into attribute rows, in seq order per job.
+
+    results: (seq, build_id, attr, kind 'start'|'complete', status, outputs, cached,
+    error, if_unfinished, at). A start marks an unfinished job building and never
+    revives a finished one. A completion overwrites the row unless if_unfinished is
+    set and the row is already finished. Output maps merge with the new keys winning;
+    a null map keeps the old one. Returns the changed rows.
+    """
+    # Maps cannot be ordered, so the events are sorted with a comparator on seq.
+    events = results.groupBy("build_id", "attr").agg(F.array_sort(
+        F.collect_list(F.struct("seq", "kind", "status", "outputs", "cached", "error", "if_unfinished", "at")),
+        lambda a, b: F.when(a["seq"] < b["seq"], -1).when(a["seq"] > b["seq"], 1).otherwise(0),
+    ).alias("_events"))
+    base = attrs.join(events, ["build_id", "attr"])
+    start = F.struct(
+        F.col("status").alias("status"), F.col("outputs").alias("outputs"), F.col("cached").alias("cached"),
+        F.col("error").alias("error"), F.col("started_at").alias("started_at"),
+        F.col("finished_at").alias("finished_at"))
+
+    def step(acc: Column, e: Column) -> Column:
+        done = _finished(acc["status"])
+        started = F.struct(F.lit("building").alias("status"), acc["outputs"].alias("outputs"),
+                           acc["cached"].alias("cached"), acc["error"].alias("error"),
+                           e["at"].alias("started_at"), acc["finished_at"].alias("finished_at"))
+        new_keys = F.coalesce(F.map_keys(e["outputs"]), F.array().cast("array<string>"))
+        merged = F.when(e["outputs"].isNull(), acc["outputs"]).otherwise(F.map_concat(
+            F.map_filter(F.coalesce(acc["outputs"], F.create_map().cast("map<string,string>")),
+                         lambda k, v: ~F.array_contains(new_keys, k)), e["outputs"]))
+        completed = F.struct(e["status"].alias("status"), merged.alias("outputs"),
+                             F.coalesce(e["cached"], F.lit(False)).alias("cached"), e["error"].alias("error"),
+                             acc["started_at"].alias("started_at"), e["at"].alias("finished_at"))
+        skip = (e["kind"] == "start") & done | (e["kind"] == "complete") & F.coalesce(
+            e["if_unfinished"], F.lit(False)) & done
+        return F.when(skip, acc).when(e["kind"] == "start", started).when(e["kind"] == "complete", completed) \
+            .otherwise(acc)
+
+    folded = base.select("id", "build_id", "attr", "status", F.aggregate("_events", start, step).alias("_n"))
+    return folded.select(
+        "id", "build_id", "attr", F.col("status").alias("old_status"), F.col("_n.status").alias("status"),
+        "_n.outputs", "_n.cached", "_n.error", "_n.started_at", "_n.finished_at")
+
+
+def apply_build_transitions(builds: DataFrame, effects: DataFrame, transitions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold status transitions into builds, in seq order per build.
+
+    transitions: (seq, build_id, status, error, at). The first non-pending status sets
+    started_at; only finished statuses carry finished_at; a null error keeps the old
+    one; evaluating clears warnings and the completed-eval flag. A build that fails or
+    is cancelled fails its pending effects. Returns (changed builds, failed effects).
+    """
+    events = transitions.groupBy("build_id").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "status", "error", "at"))).alias("_events"))
+    base = builds.withColumnRenamed("id", "build_id").join(events, "build_id")
+    start = F.struct(F.col("status").alias("status"), F.col("error").alias("error"),
+                     F.col("started_at").alias("started_at"), F.col("finished_at").alias("finished_at"),
+                     F.col("eval_warnings").alias("eval_warnings"), F.col("eval_completed").alias("eval_completed"))
+
+    def step(acc: Column, e: Column) -> Column:
+        finished = e["status"].isin(BUILD_FINISHED)
+        evaluating = e["status"] == "evaluating"
+        return F.struct(
+            e["status"].alias("status"),
+            F.coalesce(e["error"], acc["error"]).alias("error"),
+            F.when(acc["started_at"].isNull() & (e["status"] != "pending"), e["at"])
+            .otherwise(acc["started_at"]).alias("started_at"),
+            F.when(finished, e["at"]).otherwise(F.lit(None).cast("timestamp")).alias("finished_at"),
+            F.when(evaluating, F.lit(None)).otherwise(acc["eval_warnings"]).alias("eval_warnings"),
+            F.when(evaluating, F.lit(False)).otherwise(acc["eval_completed"]).alias("eval_completed"),
+        )
+
+    folded = base.select("build_id", F.col("status").alias("old_status"),
+                         F.aggregate("_events", start, step).alias("_n")).select(
+        "build_id", "old_status", "_n.*")
+    stopping = folded.where(F.col("status").isin("failed", "cancelled")).select("build_id")
+    failed_effects = effects.where(F.col("status") == "pending").join(stopping, "build_id", "left_semi").select(
+        "id", "build_id", "name", F.lit("failed").alias("status"))
+    return folded, failed_effects
+
+
+def apply_effect_events(effects: DataFrame, builds: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Record effect events in seq order: a build's first trigger marks its effects
+    started and records the triggering ref (later triggers change nothing); a
+    discovery drops effects whose names vanished and resets the rest to pending; a
+    start marks one effect running; a finish records its outcome.
+
+    events: (seq, build_id, kind, name, names, status, error, branch, commit_sha, at).
+    Returns (updated builds, updated effects).
+    """
+    first_trigger = events.where(F.col("kind") == "trigger").groupBy("build_id").agg(
+        F.min_by(F.struct("branch", "commit_sha"), "seq").alias("_t"))
+    b = builds.join(first_trigger.withColumnRenamed("build_id", "id"), "id", "left")
+    new_builds = b.where(F.col("_t").isNotNull() & ~F.col("effects_started")).select(
+        "id", F.lit(True).alias("effects_started"), F.col("_t.branch").alias("effects_branch"),
+        F.col("_t.commit_sha").alias("effects_commit_sha"))
+    discovered = events.where(F.col("kind") == "discover").groupBy("build_id").agg(
+        F.max_by("names", "seq").alias("_names"), F.max("seq").alias("_dseq"))
+    e = effects.join(discovered, "build_id", "left")
+    kept = e.where(F.col("_names").isNull() | F.array_contains("_names", F.col("name")))
+    per_effect = events.where(F.col("kind").isin("start", "finish")).groupBy("build_id", "name").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "kind", "status", "error", "at"))).alias("_events"))
+    joined = kept.join(per_effect, ["build_id", "name"], "left")
+    reset = F.struct(
+        F.when(F.col("_names").isNotNull(), F.lit("pending")).otherwise(F.col("status")).alias("status"),
+        F.when(F.col("_names").isNotNull(), F.lit(None).cast("string")).otherwise(F.col("error")).alias("error"),
+        F.col("started_at").alias("started_at"),
+        F.when(F.col("_names").isNotNull(), F.lit(None).cast("timestamp")).otherwise(F.col("finished_at"))
+        .alias("finished_at"))
+
+    def step(acc: Column, x: Column) -> Column:
+        after_discovery = F.col("_dseq").isNull() | (x["seq"] > F.col("_dseq"))
+        start = F.struct(F.lit("running").alias("status"), F.lit(None).cast("string").alias("error"),
+                         x["at"].alias("started_at"), F.lit(None).cast("timestamp").alias("finished_at"))
+        finish = F.struct(x["status"].alias("status"), x["error"].alias("error"), acc["started_at"].alias("started_at"),
+                          x["at"].alias("finished_at"))
+        return F.when(~after_discovery, acc).when(x["kind"] == "start", start).otherwise(finish)
+
+    updated = joined.select(
+        "id", "build_id", "name",
+        F.aggregate(F.coalesce("_events", F.array().cast(
+            "array<struct<seq:bigint,kind:string,status:string,error:string,at:timestamp>>")), reset, step)
+        .alias("_n")).select("id", "build_id", "name", "_n.*")
+    return new_builds, updated

@@ -72,3 +72,31 @@ def update_failure_cache(spark: SparkSession, location: str, url_prefix: str = "
     t = read_tables(spark, location)
     return write_result(m.update_failure_cache(t.failed_builds, t.build_attributes, t.builds, url_prefix),
                         "failed_builds", output)
+
+
+def apply_attribute_results(spark: SparkSession, location: str, results: DataFrame,
+                            output: str | None = None) -> DataFrame:
+    """Fold a batch of job starts and completions into the stored attributes."""
+    t = read_tables(spark, location)
+    return write_result(m.apply_attribute_results(t.build_attributes, results), "attribute_results", output)
+
+
+def apply_build_transitions(spark: SparkSession, location: str, transitions: DataFrame,
+                            output: str | None = None) -> DataFrame:
+    """Fold a batch of build status transitions into the stored builds; effects of
+    failed or cancelled builds that were still pending are written as failed."""
+    t = read_tables(spark, location)
+    builds, effects = m.apply_build_transitions(t.builds, t.build_effects, transitions)
+    path = output_dir(builds, "build_transitions", output)
+    effects.write.mode("overwrite").parquet(f"{path}/failed_effects")
+    return write_result(builds, "build_transitions", f"{path}/builds")
+
+
+def apply_effect_events(spark: SparkSession, location: str, events: DataFrame,
+                        output: str | None = None) -> DataFrame:
+    """Record a batch of effect triggers, discoveries, starts and finishes."""
+    t = read_tables(spark, location)
+    builds, effects = m.apply_effect_events(t.build_effects, t.builds, events)
+    path = output_dir(effects, "effect_events", output)
+    builds.write.mode("overwrite").parquet(f"{path}/builds")
+    return write_result(effects, "effect_events", f"{path}/effects")
