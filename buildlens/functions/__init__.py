@@ -8,7 +8,7 @@ from buildlens.functions.common import (
     clean_terminal,
     strip_terminal_escapes,
 )
-from buildlens.functions.ranking import global_row_number
+from buildlens.functions.ranking import global_row_number, running_sum
 
 __all__ = [
     "duration_secs",
@@ -17,4 +17,5 @@ __all__ = [
     "clean_terminal",
     "strip_terminal_escapes",
     "global_row_number",
+    "running_sum",
 ]

@@ -67,3 +67,40 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "position"
         .drop("_mid", "_local", "_offset", "_first", *[f"_k_{k}" for k in keys])
         .drop(stats["_part"]).drop("_part")
     )
+
+
+def running_sum(df: DataFrame, value: str, order: list[Column], within: list[str],
+                name: str = "running", total: str | None = None,
+                partitions: int | None = None) -> DataFrame:
+    """Add the running sum of `value` (this row included) in the given order per group,
+    and optionally the group's total, without a window over a whole group.
+
+    Rows are range-partitioned on (group, order); each partition sums its own rows per
+    group, and the sums of earlier partitions of the same group come from a small
+    table with one row per (partition, group).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(within)
+    sort = [F.col(k) for k in keys] + list(order)
+    ranged = cut_lineage(
+        df.repartitionByRange(n, *sort).withColumn("_part", F.spark_partition_id())
+    )
+    local = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    with_local = ranged.withColumn("_local", F.sum(value).over(local))
+    stats = ranged.groupBy("_part", *keys).agg(F.sum(value).alias("_t"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    stats = stats.select(
+        F.col("_part").alias("_s_part"), *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_t").over(whole).alias("_group_total"),
+    )
+    cond = reduce(
+        lambda a, b: a & b,
+        [F.col("_part") == F.col("_s_part")] + [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys],
+    )
+    out = with_local.join(stats, cond).withColumn(name, F.col("_offset") + F.col("_local"))
+    if total:
+        out = out.withColumn(total, F.col("_group_total"))
+    return out.drop("_part", "_s_part", "_local", "_offset", "_group_total", *[f"_k_{k}" for k in keys])

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buildlens.functions import duration_secs, global_row_number
+from buildlens.functions import duration_secs, global_row_number, running_sum
 from buildlens.schemas import ATTR_FAILURES
 from buildlens.session import cut_lineage
 
@@ -94,8 +94,7 @@ def result_tables(attrs: DataFrame, budget: int = RESULT_TABLE_BUDGET) -> DataFr
     rows = attrs.select("build_id", "attr", "status", order.alias("_o"),
                         F.length(F.format_string("| %s | %s |\n", "attr", "status")).alias("_len"))
     ranked = global_row_number(rows, [F.col("_o"), F.col("attr")], within=["build_id"])
-    running = Window.partitionBy("build_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    sized = ranked.withColumn("_total", F.sum("_len").over(running))
+    sized = running_sum(ranked, "_len", [F.col("position")], ["build_id"], name="_total")
     kept = sized.where(F.col("_total") <= budget)
     counts = sized.groupBy("build_id").agg(F.count_if(F.col("_total") > budget).alias("omitted"))
     return kept.join(counts, "build_id").select("build_id", "position", "attr", "status", "omitted")
@@ -126,8 +125,8 @@ def failure_notices(builds: DataFrame, attrs: DataFrame, limit: int = NOTICE_LIM
         step = results.where(F.col("_k") == k).join(
             state.withColumn("_known", F.lit(True)), ["commit_sha", "attr"], "left").withColumn(
             "_known", F.coalesce("_known", F.lit(False)))
-        fresh = step.where(F.col("_bad") & ~F.col("_known")).withColumn(
-            "_n", F.row_number().over(Window.partitionBy("build_id").orderBy("attr")))
+        fresh = global_row_number(step.where(F.col("_bad") & ~F.col("_known")), [F.col("attr")],
+                                  name="_n", within=["build_id"])
         posted = fresh.where(F.col("_n") <= limit).select("commit_sha", "build_id", "attr",
                                                           F.lit("failure").alias("notice"))
         repeats = step.where(F.col("_bad") & F.col("_known")).select("commit_sha", "build_id", "attr",
