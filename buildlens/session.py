@@ -63,3 +63,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/buildlens-tables/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def cut_lineage_counting(df: DataFrame, condition) -> tuple[DataFrame, int]:
+    """cut_lineage that also counts the rows meeting `condition` while writing, so an
+    iterative job learns whether to go on without running a second job."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    observation = Observation(f"rows-{uuid.uuid4().hex}")
+    observed = df.observe(observation, F.count_if(condition).alias("n"))
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/buildlens-tables/{uuid.uuid4().hex}"
+    observed.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(observation.get["n"] or 0)
