@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buildlens.operators import rollups
+from buildlens.operators import rollups, trends
 from buildlens.plans.defaults import DEFAULT_NOW
 from buildlens.sources.tables import read_tables
 
@@ -68,3 +68,18 @@ def top_failing_attributes(spark: SparkSession, location: str, k: int = 10) -> D
 def effect_success_rates(spark: SparkSession, location: str) -> DataFrame:
     t = read_tables(spark, location)
     return rollups.effect_success_rates(t.build_effects, t.builds)
+
+
+def build_duration_trend(spark: SparkSession, location: str) -> DataFrame:
+    t = read_tables(spark, location)
+    return trends.build_duration_trend(t.projects, t.builds)
+
+
+def slowest_attributes(spark: SparkSession, location: str, runs: int = 50, k: int = 10) -> DataFrame:
+    t = read_tables(spark, location)
+    return trends.slowest_attributes(t.builds, t.build_attributes, runs, k)
+
+
+def failure_streaks(spark: SparkSession, location: str) -> DataFrame:
+    t = read_tables(spark, location)
+    return trends.failure_streaks(t.projects, t.builds, t.build_attributes)
