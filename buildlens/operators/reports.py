@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from buildlens.functions import duration_secs, global_row_number, running_sum
 from buildlens.schemas import ATTR_FAILURES
-from buildlens.session import cut_lineage
+from buildlens.session import cut_lineage, cut_lineage_counting
 
 # Longest error text shown in a list before it is cut.
 EXCERPT_CHARS = 600
@@ -108,41 +108,66 @@ def failure_notices(builds: DataFrame, attrs: DataFrame, limit: int = NOTICE_LIM
     A failed or cancelled job not yet known is a new failure; the first `limit` new
     failures of a report (by name) are posted and remembered, the rest are neither.
     A known failure posts again for free. A known failure that now passes posts a
-    success notice and is forgotten. Revisions proceed together, one build each per
-    round. Returns (notices, remembered failures).
+    success notice and is forgotten. Returns (notices, remembered failures).
+
+    No build-by-build replay: each (revision, job) history splits into runs of
+    failures ended by a pass. A step of a run is a new failure exactly when every
+    earlier step of the run was a new failure left unposted (and the run does not
+    start from a known failure). Which new failures go unposted is settled by a
+    fixpoint: start from "all posted", rank each build's new failures, mark those past
+    the limit, and repeat while that set grows. It only grows, so the loop ends; it
+    takes as many rounds as the limit's overflow cascades from build to build (one
+    when no build has more than `limit` new failures), however many builds a revision
+    has. Running counts are range-partitioned, so a hot revision or job spans many
+    tasks.
     """
     bad = ATTR_FAILURES + ["cancelled"]
-    order = builds.select(F.col("id").alias("build_id"), "commit_sha").withColumn(
-        "_k", F.dense_rank().over(Window.partitionBy("commit_sha").orderBy("build_id")))
-    results = cut_lineage(attrs.select("build_id", "attr", F.col("status").isin(bad).alias("_bad")).join(
-        order, "build_id"))
-    state = known.select("commit_sha", "attr") if known is not None else results.select(
-        "commit_sha", "attr").limit(0)
-    state = cut_lineage(state)
-    rounds = order.agg(F.max("_k")).first()[0] or 0
-    notices = []
-    for k in range(1, rounds + 1):
-        step = results.where(F.col("_k") == k).join(
-            state.withColumn("_known", F.lit(True)), ["commit_sha", "attr"], "left").withColumn(
-            "_known", F.coalesce("_known", F.lit(False)))
-        fresh = global_row_number(step.where(F.col("_bad") & ~F.col("_known")), [F.col("attr")],
-                                  name="_n", within=["build_id"])
-        posted = fresh.where(F.col("_n") <= limit).select("commit_sha", "build_id", "attr",
-                                                          F.lit("failure").alias("notice"))
-        repeats = step.where(F.col("_bad") & F.col("_known")).select("commit_sha", "build_id", "attr",
-                                                                    F.lit("repeat").alias("notice"))
-        cleared = step.where(~F.col("_bad") & F.col("_known")).select("commit_sha", "build_id", "attr",
-                                                                     F.lit("success").alias("notice"))
-        round_notices = cut_lineage(posted.unionByName(repeats).unionByName(cleared))
-        notices.append(round_notices)
-        state = cut_lineage(
-            state.join(round_notices.where(F.col("notice") == "success").select("commit_sha", "attr"),
-                       ["commit_sha", "attr"], "left_anti")
-            .unionByName(round_notices.where(F.col("notice") == "failure").select("commit_sha", "attr")))
-    if not notices:
-        empty = results.select("commit_sha", "build_id", "attr", F.lit("").alias("notice")).limit(0)
-        return empty, state
-    out = notices[0]
-    for n in notices[1:]:
-        out = out.unionByName(n)
-    return out, state
+    steps = attrs.select("build_id", "attr", F.col("status").isin(bad).alias("_bad")).join(
+        builds.select(F.col("id").alias("build_id"), "commit_sha"), "build_id"
+    ).groupBy("commit_sha", "build_id", "attr").agg(F.bool_or("_bad").alias("_bad"))
+    if known is not None:
+        initial = known.select("commit_sha", "attr").distinct().withColumn("_init", F.lit(True))
+        steps = steps.join(initial, ["commit_sha", "attr"], "left")
+    else:
+        initial = None
+        steps = steps.withColumn("_init", F.lit(None).cast("boolean"))
+    # _run: passes so far, this step included; failures after r passes form run r.
+    steps = running_sum(
+        steps.withColumn("_pass", (~F.col("_bad")).cast("long")), "_pass", [F.col("build_id")],
+        ["commit_sha", "attr"], name="_run",
+    ).withColumn("_open", (F.col("_run") == 0) & F.coalesce("_init", F.lit(False)))
+    current, unposted = cut_lineage(steps.withColumn("_u", F.lit(False))), 0
+    while True:
+        counted = running_sum(
+            current.withColumn("_kept", (F.col("_bad") & ~F.col("_u")).cast("long")), "_kept",
+            [F.col("build_id")], ["commit_sha", "attr", "_run"], name="_kept_through",
+        ).withColumn(
+            "_new", F.col("_bad") & ~F.col("_open") & (F.col("_kept_through") == F.col("_kept"))
+        )
+        counted = cut_lineage(counted.drop("_u", "_kept", "_kept_through"))
+        ranked = global_row_number(counted.where("_new"), [F.col("attr")], name="_n", within=["build_id"])
+        rest = counted.where(~F.col("_new")).withColumn("_n", F.lit(None).cast("long"))
+        nxt, count = cut_lineage_counting(
+            ranked.unionByName(rest).withColumn("_u", F.coalesce(F.col("_n") > limit, F.lit(False))),
+            F.col("_u"),
+        )
+        if count == unposted:
+            break
+        current, unposted = nxt.drop("_new", "_n"), count
+    final = nxt
+    key = ["commit_sha", "attr"]
+    run_ends = final.where("_bad").groupBy(*key, "_run").agg(F.bool_or(~F.col("_u")).alias("_known"))
+    failures = final.where(F.col("_new") & ~F.col("_u")).select(
+        "commit_sha", "build_id", "attr", F.lit("failure").alias("notice"))
+    repeats = final.where(F.col("_bad") & ~F.col("_new")).select(
+        "commit_sha", "build_id", "attr", F.lit("repeat").alias("notice"))
+    before = run_ends.select(*key, (F.col("_run") + 1).alias("_run"), F.col("_known").alias("_was"))
+    cleared = final.where(~F.col("_bad")).join(before, [*key, "_run"], "left").where(
+        F.coalesce("_was", (F.col("_run") == 1) & F.coalesce("_init", F.lit(False)))
+    ).select("commit_sha", "build_id", "attr", F.lit("success").alias("notice"))
+    notices = failures.unionByName(repeats).unionByName(cleared)
+    last = final.groupBy(*key).agg(F.max("_run").alias("_run"))
+    state = last.join(run_ends, [*key, "_run"]).where("_known").select(*key)
+    if initial is not None:
+        state = state.unionByName(initial.join(last, key, "left_anti").select(*key))
+    return notices, state

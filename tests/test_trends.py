@@ -1,4 +1,5 @@
-"""Streaks and weekly trends on small made-up histories, against plain-Python rules."""
+"""Streaks, weekly trends and failure notices on small made-up histories, against
+plain-Python rules."""
 
 from __future__ import annotations
 
@@ -100,3 +101,54 @@ def test_slowest_attributes_uses_last_runs(spark):
     got = [(r.attr, r.rank, r.runs, r.median_secs) for r in
            trends.slowest_attributes(builds, spark.createDataFrame(rows, ATTRS), runs=3).orderBy("rank").collect()]
     assert got == [("steady", 1, 3, 100.0), ("slow", 2, 3, 10.0)]
+
+
+def _notices_model(steps, known, limit):
+    """Replay each revision build by build: steps are (commit, build_id, attr, bad)."""
+    state = {c: set(a for k, a in known if k == c) for c, _, _, _ in steps}
+    for c, a in known:
+        state.setdefault(c, set()).add(a)
+    notices = set()
+    for build in sorted({(c, b) for c, b, _, _ in steps}, key=lambda x: x[1]):
+        c, b = build
+        rows = sorted((a, bad) for cc, bb, a, bad in steps if (cc, bb) == build)
+        fresh = [a for a, bad in rows if bad and a not in state[c]]
+        for a, bad in rows:
+            if bad and a in state[c]:
+                notices.add((c, b, a, "repeat"))
+            elif not bad and a in state[c]:
+                notices.add((c, b, a, "success"))
+                state[c].discard(a)
+        for a in fresh[:limit]:
+            notices.add((c, b, a, "failure"))
+            state[c].add(a)
+    return notices, {(c, a) for c, attrs in state.items() for a in attrs}
+
+
+def test_failure_notices_match_replay(spark):
+    import random
+
+    from buildlens.operators import reports
+
+    rng = random.Random(7)
+    # Made-up histories: a few revisions, one of them rebuilt many times, with jobs
+    # failing in bursts so the small limit overflows and cascades across builds.
+    steps, builds, bid = [], [], 0
+    for c, n_builds in [("c1", 30), ("c2", 4), ("c3", 1)]:
+        for _ in range(n_builds):
+            bid += 1
+            builds.append((bid, c))
+            burst = rng.random() < 0.5
+            for a in range(12):
+                if rng.random() < 0.8:
+                    steps.append((c, bid, f"j{a:02d}", burst or rng.random() < 0.2))
+    known = [("c1", "j03"), ("c2", "j07"), ("c4", "j01")]
+    b = spark.createDataFrame(builds, "id long, commit_sha string")
+    at = spark.createDataFrame([(s[1], s[2], "failed" if s[3] else "succeeded") for s in steps],
+                               "build_id long, attr string, status string")
+    k = spark.createDataFrame(known, "commit_sha string, attr string")
+    for limit in [3, 47]:
+        notices, state = reports.failure_notices(b, at, limit, known=k)
+        want_notices, want_state = _notices_model(steps, known, limit)
+        assert {tuple(r) for r in notices.collect()} == want_notices
+        assert {tuple(r) for r in state.collect()} == want_state
