@@ -104,3 +104,39 @@ def running_sum(df: DataFrame, value: str, order: list[Column], within: list[str
     if total:
         out = out.withColumn(total, F.col("_group_total"))
     return out.drop("_part", "_s_part", "_local", "_offset", "_group_total", *[f"_k_{k}" for k in keys])
+
+
+def running_last(df: DataFrame, value: str, order: list[Column], within: list[str],
+                 name: str = "last_value", partitions: int | None = None) -> DataFrame:
+    """Add the last non-null `value` at or before each row in the given order per
+    group (a forward fill), without a window over a whole group.
+
+    Rows are range-partitioned on (group, order); each partition fills its own rows,
+    and a row with nothing before it in its partition takes the last value of the
+    earlier partitions of its group, from a small table with one row per
+    (partition, group). The order must be total within a group.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(within)
+    sort = [F.col(k) for k in keys] + list(order)
+    ranged = cut_lineage(
+        df.repartitionByRange(n, *sort).withColumn("_part", F.spark_partition_id())
+    )
+    local = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    with_local = ranged.withColumn("_local", F.last(value, ignorenulls=True).over(local))
+    ordering = F.struct(*order)
+    stats = ranged.groupBy("_part", *keys).agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), ordering)).alias("_v")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.select(
+        F.col("_part").alias("_s_part"), *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.last("_v", ignorenulls=True).over(earlier).alias("_carry"),
+    )
+    cond = reduce(
+        lambda a, b: a & b,
+        [F.col("_part") == F.col("_s_part")] + [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys],
+    )
+    out = with_local.join(stats, cond).withColumn(name, F.coalesce("_local", "_carry"))
+    return out.drop("_part", "_s_part", "_local", "_carry", *[f"_k_{k}" for k in keys])

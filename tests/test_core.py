@@ -8,7 +8,7 @@ import json
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from buildlens.functions import global_row_number
+from buildlens.functions import global_row_number, running_last
 from buildlens.operators import access, maintenance, policy
 from buildlens.operators.policy import BranchRule
 from buildlens.sources.eval_lines import parse_eval_lines
@@ -29,6 +29,21 @@ def test_row_number_with_a_hot_key(spark):
     assert sorted(r.position for r in whole) == list(range(1, len(rows) + 1))
 
 
+def test_forward_fill_with_a_hot_key(spark):
+    # One key holds most rows and its values are sparse, so fills cross partitions.
+    rows = [(0, i, f"v{i}" if i % 97 == 0 and i else None) for i in range(3000)]
+    rows += [(k, i, "x" if i == 2 else None) for k in range(1, 40) for i in range(5)] + [(None, 1, None), (None, 2, "n")]
+    df = spark.createDataFrame(rows, "k long, o long, v string")
+    got = {(r.k, r.o): r.filled for r in
+           running_last(df, "v", [F.col("o")], ["k"], name="filled", partitions=8).collect()}
+    want, last = {}, {}
+    for k, o, v in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1])):
+        if v is not None:
+            last[k] = v
+        want[(k, o)] = last.get(k)
+    assert got == want
+
+
 def test_parse_eval_lines_model(spark, small):
     got = {r.seq: r for r in parse_eval_lines(
         spark.read.parquet(f"{small}/eval_lines.parquet")).collect()}
