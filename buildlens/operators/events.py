@@ -117,15 +117,19 @@ def superseded_builds(builds: DataFrame, closed_prs: DataFrame, commit_edges: Da
     running = b.where(F.col("status").isin(BUILD_UNFINISHED))
     newest = b.groupBy("project_id", "context").agg(
         F.max_by(F.struct("build_id", "commit_sha", "tree_hash"), "build_id").alias("_n"))
-    r = running.join(newest, ["project_id", "context"], "left")
-    starts = running.select("project_id", F.col("commit_sha").alias("start")).distinct()
-    anc = ancestors(starts, commit_edges).select(
-        "project_id", F.col("start").alias("commit_sha"), F.col("sha").alias("_n_commit"), F.lit(True).alias("_stale"))
-    r = r.withColumn("_n_commit", F.col("_n.commit_sha")).join(anc, ["project_id", "commit_sha", "_n_commit"], "left")
     closed = closed_prs.select("project_id", _context(F.col("pr_number"), F.lit(None)).alias("context"),
                                F.lit(True).alias("_closed")).distinct()
-    r = r.join(closed, ["project_id", "context"], "left")
     newer = F.col("_n.build_id") > F.col("build_id")
+    r = running.join(newest, ["project_id", "context"], "left").join(closed, ["project_id", "context"], "left") \
+        .withColumn("_n_commit", F.col("_n.commit_sha"))
+    # Ancestry decides only for builds overtaken by another tree in an open context, so
+    # the walk starts from those commits alone.
+    same_tree = F.coalesce(F.col("_n.tree_hash") == F.col("tree_hash"), F.lit(False))
+    undecided = newer & ~same_tree & ~F.coalesce("_closed", F.lit(False))
+    starts = r.where(undecided).select("project_id", F.col("commit_sha").alias("start")).distinct()
+    anc = ancestors(starts, commit_edges).select(
+        "project_id", F.col("start").alias("commit_sha"), F.col("sha").alias("_n_commit"), F.lit(True).alias("_stale"))
+    r = r.join(anc, ["project_id", "commit_sha", "_n_commit"], "left")
     label = (
         F.when(F.coalesce("_closed", F.lit(False)), "superseded")
         .when(newer & (F.col("_n.tree_hash") == F.col("tree_hash")), "duplicate")

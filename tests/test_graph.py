@@ -118,3 +118,41 @@ def test_commit_ancestry_matches_bfs(spark, small):
             for b in builds}
     assert got == want
     assert any(want.values())
+
+
+def test_ancestors_on_deep_merged_history(spark):
+    import random
+
+    rng = random.Random(3)
+    # Made-up history: a 300-commit mainline with branches forking off and merging
+    # back (some branches merge the mainline in first), plus a broken loop elsewhere.
+    edges, main = [], [f"m{i:03d}" for i in range(300)]
+    edges += [(1, main[i], main[i - 1]) for i in range(1, 300)]
+    for b in range(25):
+        fork = rng.randrange(0, 250)
+        tip = f"b{b}-0"
+        edges.append((1, tip, main[fork]))
+        for j in range(1, rng.randrange(2, 30)):
+            edges.append((1, f"b{b}-{j}", tip))
+            if rng.random() < 0.1:
+                edges.append((1, f"b{b}-{j}", main[min(fork + j, 299)]))
+            tip = f"b{b}-{j}"
+        edges.append((1, main[min(fork + 40, 299)], tip))
+    edges += [(2, "x", "y"), (2, "y", "z"), (2, "z", "x"), (2, "w", "x")]
+    df = spark.createDataFrame(edges, "project_id long, sha string, parent_sha string")
+    starts = [(1, main[-1]), (1, main[150]), (1, "b3-1"), (1, "unknown"), (2, "w"), (2, "x")]
+    got = {(r.project_id, r.start, r.sha) for r in graph.ancestors(
+        spark.createDataFrame(starts, "project_id long, start string"), df).collect()}
+    parents = collections.defaultdict(set)
+    for p, s, q in edges:
+        parents[(p, s)].add(q)
+    want = set()
+    for p, s in starts:
+        seen, todo = set(), [s]
+        while todo:
+            for q in parents[(p, todo.pop())]:
+                if q not in seen:
+                    seen.add(q)
+                    todo.append(q)
+        want |= {(p, s, q) for q in seen if q != s}
+    assert got == want
