@@ -8,7 +8,7 @@ from buildlens.functions.common import (
     clean_terminal,
     strip_terminal_escapes,
 )
-from buildlens.functions.ranking import global_row_number, running_last, running_sum
+from buildlens.functions.ranking import global_row_number, running_last, running_max, running_sum
 
 __all__ = [
     "duration_secs",
@@ -19,4 +19,5 @@ __all__ = [
     "global_row_number",
     "running_sum",
     "running_last",
+    "running_max",
 ]

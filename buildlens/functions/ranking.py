@@ -140,3 +140,33 @@ def running_last(df: DataFrame, value: str, order: list[Column], within: list[st
     )
     out = with_local.join(stats, cond).withColumn(name, F.coalesce("_local", "_carry"))
     return out.drop("_part", "_s_part", "_local", "_carry", *[f"_k_{k}" for k in keys])
+
+
+def running_max(df: DataFrame, value: str, order: list[Column], within: list[str],
+                name: str = "running_max", partitions: int | None = None) -> DataFrame:
+    """Add the largest `value` at or before each row in the given order per group
+    (nulls ignored; structs compare field by field), without a window over a whole
+    group: range partitions take their own running maximum, and the maximum of the
+    earlier partitions of the same group comes from a small table with one row per
+    (partition, group). Rows tied in the order may see each other's values."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(within)
+    sort = [F.col(k) for k in keys] + list(order)
+    ranged = cut_lineage(
+        df.repartitionByRange(n, *sort).withColumn("_part", F.spark_partition_id())
+    )
+    local = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    with_local = ranged.withColumn("_local", F.max(value).over(local))
+    stats = ranged.groupBy("_part", *keys).agg(F.max(value).alias("_v"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.select(
+        F.col("_part").alias("_s_part"), *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.max("_v").over(earlier).alias("_carry"),
+    )
+    cond = reduce(
+        lambda a, b: a & b,
+        [F.col("_part") == F.col("_s_part")] + [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys],
+    )
+    out = with_local.join(stats, cond).withColumn(name, F.greatest("_local", "_carry"))
+    return out.drop("_part", "_s_part", "_local", "_carry", *[f"_k_{k}" for k in keys])

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buildlens.functions import running_max
 from buildlens.operators.graph import ancestors
 from buildlens.schemas import BUILD_FINISHED, BUILD_UNFINISHED, EFFECT_UNFINISHED
 
@@ -26,17 +27,24 @@ def match_builds(events: DataFrame, builds: DataFrame) -> DataFrame:
     PR identity: a different PR number clears the build's PR identity, and a push then
     takes over its branch; a build without PR identity gains the event's only on the
     same branch; the same PR backfills a missing author. Events without a match need a
-    new build. The candidates come from an equi-join on (project, tree), so each event
-    sees only builds of its own tree.
+    new build. Events and candidate builds of one (project, tree) are put in one time
+    order (a build before an event of the same instant), and each event takes the
+    running maximum of the builds before it: no event meets more than one build row,
+    however often a tree was built.
     """
     ev = events.join(commit_trees(builds), ["project_id", "commit_sha"], "left")
+    match = F.struct(F.col("id").alias("_bid"), F.col("branch").alias("_bbranch"),
+                     F.col("pr_number").alias("_bpr"), F.col("pr_author").alias("_bauthor"))
     candidates = builds.where((F.col("status") != "cancelled") & F.col("tree_hash").isNotNull()).select(
-        "project_id", "tree_hash", F.col("id").alias("_bid"), F.col("created_at").alias("_bcreated"),
-        F.col("branch").alias("_bbranch"), F.col("pr_number").alias("_bpr"), F.col("pr_author").alias("_bauthor"))
-    joined = ev.join(candidates, ["project_id", "tree_hash"], "left").where(
-        F.col("_bid").isNull() | (F.col("_bcreated") <= F.col("received_at")))
-    best = joined.groupBy("seq").agg(
-        F.max_by(F.struct("_bid", "_bbranch", "_bpr", "_bauthor"), F.col("_bid")).alias("_m"))
+        "project_id", "tree_hash", F.col("created_at").alias("_t"), F.lit(0).alias("_kind"),
+        F.lit(None).cast("long").alias("seq"), match.alias("_cand"))
+    arrivals = ev.select(
+        "project_id", "tree_hash", F.col("received_at").alias("_t"), F.lit(1).alias("_kind"), "seq",
+        F.lit(None).cast(candidates.schema["_cand"].dataType).alias("_cand"))
+    timeline = running_max(
+        candidates.unionByName(arrivals), "_cand",
+        [F.col("_t"), F.col("_kind"), F.col("seq"), F.col("_cand._bid")], ["project_id", "tree_hash"], name="_m")
+    best = timeline.where(F.col("_kind") == 1).groupBy("seq").agg(F.max("_m").alias("_m"))
     m = ev.join(best, "seq", "left")
     bpr, bbranch, bauthor = F.col("_m._bpr"), F.col("_m._bbranch"), F.col("_m._bauthor")
     matched = F.col("_m._bid").isNotNull()

@@ -8,8 +8,9 @@ import json
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from buildlens.functions import global_row_number, running_last
+from buildlens.functions import global_row_number, running_last, running_max
 from buildlens.operators import access, maintenance, policy
+from buildlens.operators import events as events_op
 from buildlens.operators.policy import BranchRule
 from buildlens.sources.eval_lines import parse_eval_lines
 
@@ -120,3 +121,64 @@ def test_attribute_result_fold(spark):
     assert got["a"].status == "succeeded" and got["a"].outputs == {"out": "/old", "dev": "/dev"}
     assert got["a"].cached is True
     assert got["b"].status == "succeeded" and got["b"].outputs == {"out": "/b"}
+
+
+def test_running_max_with_a_hot_key(spark):
+    # One key holds most rows, so earlier partitions carry its maximum forward.
+    rows = [(0, i, (i * 7919) % 1000 if i % 5 else None) for i in range(3000)]
+    rows += [(k, i, i * k) for k in range(1, 40) for i in range(5)] + [(None, 1, None), (None, 2, 4)]
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    got = {(r.k, r.o): r.top for r in
+           running_max(df, "v", [F.col("o")], ["k"], name="top", partitions=8).collect()}
+    want, best = {}, {}
+    for k, o, v in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1])):
+        if v is not None:
+            best[k] = max(best.get(k, v), v)
+        want[(k, o)] = best.get(k)
+    assert got == want
+
+
+def test_match_builds_against_brute_force(spark):
+    t0 = dt.datetime(2024, 1, 1)
+
+    def at(minutes):
+        return t0 + dt.timedelta(minutes=minutes)
+
+    # Many builds of one tree, a cancelled newest build, a build created at the
+    # instant of an event, PR changes and an event whose commit was never built.
+    builds = [(i, 1, f"c{i % 3}", "T", "succeeded", at(10 * i), "main", None, None) for i in range(1, 40)]
+    builds += [(100, 1, "c9", "T", "cancelled", at(1000), "main", None, None),
+               (101, 1, "d1", "U", "running", at(50), "feat", 7, "ann"),
+               (102, 1, "d2", "V", "failed", at(60), "topic", None, None),
+               (103, 2, "c0", "T", "succeeded", at(5), "main", None, None)]
+    events = [(1, 1, "c0", "main", None, None, at(395)), (2, 1, "c1", "main", None, None, at(100)),
+              (3, 1, "c2", "main", None, None, at(0)), (4, 1, "d1", "main", None, None, at(70)),
+              (5, 1, "d1", "feat", 8, "bob", at(70)), (6, 1, "d1", "feat", 7, None, at(70)),
+              (7, 1, "d2", "topic", 9, "cy", at(60)), (8, 1, "zz", "main", None, None, at(70)),
+              (9, 2, "c0", "main", None, None, at(4)), (10, 1, "c9", "main", None, None, at(2000))]
+    bschema = ("id long, project_id long, commit_sha string, tree_hash string, status string, "
+               "created_at timestamp, branch string, pr_number long, pr_author string")
+    eschema = ("seq long, project_id long, commit_sha string, branch string, pr_number long, "
+               "pr_author string, received_at timestamp")
+    got = {r.seq: r for r in events_op.match_builds(
+        spark.createDataFrame(events, eschema), spark.createDataFrame(builds, bschema)).collect()}
+    trees = {(b[1], b[2]): b[3] for b in builds}
+    for seq, project, sha, branch, pr, author, received in events:
+        tree = trees.get((project, sha))
+        cands = [b for b in builds if b[1] == project and b[3] == tree and b[4] != "cancelled" and b[5] <= received]
+        g = got[seq]
+        if not cands:
+            assert (g.build_id, g.action, g.branch, g.pr_number) == (None, "new", branch, pr), seq
+            continue
+        b = max(cands, key=lambda b: b[0])
+        assert (g.build_id, g.action) == (b[0], "reuse"), seq
+        bbranch, bpr, bauthor = b[6], b[7], b[8]
+        if bpr is not None and pr != bpr:
+            want = (branch if pr is None else bbranch, None, None)
+        elif bpr is None and pr is not None and bbranch == branch:
+            want = (bbranch, pr, author)
+        elif bpr is not None:
+            want = (bbranch, bpr, bauthor if bauthor is not None else author)
+        else:
+            want = (bbranch, bpr, bauthor)
+        assert (g.branch, g.pr_number, g.pr_author) == want, seq
