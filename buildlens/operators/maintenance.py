@@ -269,29 +269,29 @@ def apply_build_transitions(builds: DataFrame, effects: DataFrame, transitions:
     one; evaluating clears warnings and the completed-eval flag. A build that fails or
     is cancelled fails its pending effects. Returns (changed builds, failed effects).
     """
-    events = transitions.groupBy("build_id").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "status", "error", "at"))).alias("_events"))
-    base = builds.withColumnRenamed("id", "build_id").join(events, "build_id")
-    start = F.struct(F.col("status").alias("status"), F.col("error").alias("error"),
-                     F.col("started_at").alias("started_at"), F.col("finished_at").alias("finished_at"),
-                     F.col("eval_warnings").alias("eval_warnings"), F.col("eval_completed").alias("eval_completed"))
-
-    def step(acc: Column, e: Column) -> Column:
-        finished = e["status"].isin(BUILD_FINISHED)
-        evaluating = e["status"] == "evaluating"
-        return F.struct(
-            e["status"].alias("status"),
-            F.coalesce(e["error"], acc["error"]).alias("error"),
-            F.when(acc["started_at"].isNull() & (e["status"] != "pending"), e["at"])
-            .otherwise(acc["started_at"]).alias("started_at"),
-            F.when(finished, e["at"]).otherwise(F.lit(None).cast("timestamp")).alias("finished_at"),
-            F.when(evaluating, F.lit(None)).otherwise(acc["eval_warnings"]).alias("eval_warnings"),
-            F.when(evaluating, F.lit(False)).otherwise(acc["eval_completed"]).alias("eval_completed"),
-        )
-
-    folded = base.select("build_id", F.col("status").alias("old_status"),
-                         F.aggregate("_events", start, step).alias("_n")).select(
-        "build_id", "old_status", "_n.*")
+    # Every field of the folded state depends on one extreme event of the build (the
+    # last, the last with an error, the first start, any evaluation), so the fold is a
+    # plain aggregate with a map-side partial: a build with very many transitions
+    # never has its events gathered into one row.
+    ev = F.struct("seq", "status", "error", "at")
+    summary = transitions.groupBy("build_id").agg(
+        F.max(ev).alias("_last"),
+        F.max(F.when(F.col("error").isNotNull(), ev)).alias("_err"),
+        F.min(F.when((F.col("status") != "pending") & F.col("at").isNotNull(), ev)).alias("_start"),
+        F.max(F.col("status") == "evaluating").alias("_evaluating"),
+    )
+    base = builds.withColumnRenamed("id", "build_id").join(summary, "build_id")
+    evaluated = F.coalesce("_evaluating", F.lit(False))
+    folded = base.select(
+        "build_id", F.col("status").alias("old_status"),
+        F.col("_last.status").alias("status"),
+        F.coalesce(F.col("_err.error"), F.col("error")).alias("error"),
+        F.coalesce(F.col("started_at"), F.col("_start.at")).alias("started_at"),
+        F.when(F.col("_last.status").isin(BUILD_FINISHED), F.col("_last.at"))
+        .otherwise(F.lit(None).cast("timestamp")).alias("finished_at"),
+        F.when(evaluated, F.lit(None)).otherwise(F.col("eval_warnings")).alias("eval_warnings"),
+        F.when(evaluated, F.lit(False)).otherwise(F.col("eval_completed")).alias("eval_completed"),
+    )
     stopping = folded.where(F.col("status").isin("failed", "cancelled")).select("build_id")
     failed_effects = effects.where(F.col("status") == "pending").join(stopping, "build_id", "left_semi").select(
         "id", "build_id", "name", F.lit("failed").alias("status"))
@@ -317,27 +317,33 @@ def apply_effect_events(effects: DataFrame, builds: DataFrame, events: DataFrame
         F.max_by("names", "seq").alias("_names"), F.max("seq").alias("_dseq"))
     e = effects.join(discovered, "build_id", "left")
     kept = e.where(F.col("_names").isNull() | F.array_contains("_names", F.col("name")))
-    per_effect = events.where(F.col("kind").isin("start", "finish")).groupBy("build_id", "name").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "kind", "status", "error", "at"))).alias("_events"))
+    # Only events after the build's last discovery count, and the state they leave is
+    # set by the last of them (a start) or by the last of them and the last start
+    # before it (a finish): two partial aggregates per effect, never a gathered list.
+    ev = F.struct("seq", "kind", "status", "error", "at")
+    per_effect = (
+        events.where(F.col("kind").isin("start", "finish"))
+        .join(discovered.select("build_id", "_dseq"), "build_id", "left")
+        .where(~F.coalesce(F.col("seq") <= F.col("_dseq"), F.lit(False)))
+        .groupBy("build_id", "name")
+        .agg(F.max(ev).alias("_last"), F.max(F.when(F.col("kind") == "start", ev)).alias("_last_start"))
+    )
     joined = kept.join(per_effect, ["build_id", "name"], "left")
-    reset = F.struct(
-        F.when(F.col("_names").isNotNull(), F.lit("pending")).otherwise(F.col("status")).alias("status"),
-        F.when(F.col("_names").isNotNull(), F.lit(None).cast("string")).otherwise(F.col("error")).alias("error"),
-        F.col("started_at").alias("started_at"),
-        F.when(F.col("_names").isNotNull(), F.lit(None).cast("timestamp")).otherwise(F.col("finished_at"))
-        .alias("finished_at"))
-
-    def step(acc: Column, x: Column) -> Column:
-        after_discovery = F.col("_dseq").isNull() | (x["seq"] > F.col("_dseq"))
-        start = F.struct(F.lit("running").alias("status"), F.lit(None).cast("string").alias("error"),
-                         x["at"].alias("started_at"), F.lit(None).cast("timestamp").alias("finished_at"))
-        finish = F.struct(x["status"].alias("status"), x["error"].alias("error"), acc["started_at"].alias("started_at"),
-                          x["at"].alias("finished_at"))
-        return F.when(~after_discovery, acc).when(x["kind"] == "start", start).otherwise(finish)
-
+    discovered_now = F.col("_names").isNotNull()
+    last, last_start = F.col("_last"), F.col("_last_start")
+    reset_status = F.when(discovered_now, F.lit("pending")).otherwise(F.col("status"))
+    reset_error = F.when(discovered_now, F.lit(None).cast("string")).otherwise(F.col("error"))
+    reset_finished = F.when(discovered_now, F.lit(None).cast("timestamp")).otherwise(F.col("finished_at"))
+    is_start = last["kind"] == "start"
     updated = joined.select(
         "id", "build_id", "name",
-        F.aggregate(F.coalesce("_events", F.array().cast(
-            "array<struct<seq:bigint,kind:string,status:string,error:string,at:timestamp>>")), reset, step)
-        .alias("_n")).select("id", "build_id", "name", "_n.*")
+        F.when(last.isNull(), reset_status).when(is_start, F.lit("running"))
+        .otherwise(last["status"]).alias("status"),
+        F.when(last.isNull(), reset_error).when(is_start, F.lit(None).cast("string"))
+        .otherwise(last["error"]).alias("error"),
+        F.when(last.isNull(), F.col("started_at")).when(is_start, last["at"])
+        .when(last_start.isNotNull(), last_start["at"]).otherwise(F.col("started_at")).alias("started_at"),
+        F.when(last.isNull(), reset_finished).when(is_start, F.lit(None).cast("timestamp"))
+        .otherwise(last["at"]).alias("finished_at"),
+    )
     return new_builds, updated

@@ -182,3 +182,86 @@ def test_match_builds_against_brute_force(spark):
         else:
             want = (bbranch, bpr, bauthor)
         assert (g.branch, g.pr_number, g.pr_author) == want, seq
+
+
+def test_build_transitions_fold_against_brute_force(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up transitions: one build with very many, errors that come and go, a
+    # start without a time, an evaluation that clears warnings, and an untouched build.
+    warn = [("warn", "w", 1)]
+    builds = [(1, "pending", None, None, None, warn, True), (2, "pending", "old", None, None, warn, True),
+              (3, "running", None, t0, None, None, False), (4, "pending", None, None, None, warn, True)]
+    statuses = ["pending", "evaluating", "building", "failed", "building", "succeeded"]
+    transitions = [(i, 1, statuses[i % 6], f"e{i}" if i % 7 == 0 else None, t0 + dt.timedelta(seconds=i))
+                   for i in range(1, 400)]
+    transitions += [(1000, 2, "building", None, None), (1001, 2, "building", None, t0), (1002, 2, "cancelled", None, t0),
+                    (2000, 3, "succeeded", "boom", t0 + dt.timedelta(hours=1))]
+    bschema = ("id long, status string, error string, started_at timestamp, finished_at timestamp, "
+               "eval_warnings array<struct<level:string,message:string,count:long>>, eval_completed boolean")
+    effects = spark.createDataFrame([(1, 2, "deploy", "pending")], "id long, build_id long, name string, status string")
+    folded, failed = maintenance.apply_build_transitions(
+        spark.createDataFrame(builds, bschema), effects,
+        spark.createDataFrame(transitions, "seq long, build_id long, status string, error string, at timestamp"))
+    got = {r.build_id: r for r in folded.collect()}
+    assert set(got) == {1, 2, 3}
+    for bid, status, error, started, finished, warnings, completed in builds:
+        if bid not in got:
+            continue
+        for _, _, s, e, at in sorted(t for t in transitions if t[1] == bid):
+            error = e if e is not None else error
+            if started is None and s != "pending":
+                started = at
+            finished = at if s in ("succeeded", "failed", "cancelled") else None
+            if s == "evaluating":
+                warnings, completed = None, False
+            status = s
+        g = got[bid]
+        assert (g.status, g.error, g.started_at, g.finished_at, g.eval_completed) == (
+            status, error, started, finished, completed), bid
+        assert (g.eval_warnings is None) == (warnings is None), bid
+    assert [(r.id, r.status) for r in failed.collect()] == [(1, "failed")]
+
+
+def test_effect_events_fold_against_brute_force(spark):
+    t0 = dt.datetime(2024, 1, 1)
+
+    def at(s):
+        return t0 + dt.timedelta(seconds=s)
+
+    # Made-up effect events: many starts and finishes of one effect, a discovery in
+    # the middle that drops one effect and resets the others, and a start without a time.
+    effects = [(1, 1, "deploy", "succeeded", None, at(0), at(1)), (2, 1, "notify", "failed", "x", at(0), at(1)),
+               (3, 1, "gone", "pending", None, None, None), (4, 2, "deploy", "failed", "y", at(5), at(6))]
+    events = []
+    for i in range(1, 300):
+        events.append((i, 1, "start" if i % 3 else "finish", "deploy", None,
+                       "succeeded" if i % 2 else "failed", f"e{i}" if i % 5 == 0 else None, at(i)))
+    events += [(150, 1, "discover", None, ["deploy", "notify"], None, None, at(150)),
+               (151, 1, "start", "notify", None, None, None, None),
+               (100, 1, "finish", "notify", None, "failed", "early", at(100)),
+               (10, 2, "finish", "deploy", None, "succeeded", None, at(10))]
+    rows = [(seq, bid, kind, name, names, status, error, None, None, t) for seq, bid, kind, name, names, status, error, t
+            in events]
+    eschema = ("seq long, build_id long, kind string, name string, names array<string>, status string, "
+               "error string, branch string, commit_sha string, at timestamp")
+    fschema = "id long, build_id long, name string, status string, error string, started_at timestamp, finished_at timestamp"
+    builds = spark.createDataFrame([(1, False), (2, True)], "id long, effects_started boolean")
+    _, updated = maintenance.apply_effect_events(
+        spark.createDataFrame(effects, fschema), builds, spark.createDataFrame(rows, eschema))
+    got = {r.id: (r.status, r.error, r.started_at, r.finished_at) for r in updated.collect()}
+    want = {}
+    for eid, bid, name, status, error, started, finished in effects:
+        discoveries = sorted(e for e in events if e[1] == bid and e[2] == "discover")
+        state = (status, error, started, finished)
+        dseq = None
+        if discoveries:
+            dseq, names = discoveries[-1][0], discoveries[-1][4]
+            if name not in names:
+                continue
+            state = ("pending", None, started, None)
+        for seq, _, kind, _, _, st, err, t in sorted(e for e in events if e[1] == bid and e[3] == name):
+            if dseq is not None and seq <= dseq:
+                continue
+            state = ("running", None, t, None) if kind == "start" else (st, err, state[2], t)
+        want[eid] = state
+    assert got == want
