@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buildlens.functions import running_max
+from buildlens.functions import running_last, running_max
 from buildlens.operators.graph import ancestors
 from buildlens.schemas import BUILD_FINISHED, BUILD_UNFINISHED, EFFECT_UNFINISHED
 
@@ -150,20 +150,32 @@ def superseded_builds(builds: DataFrame, closed_prs: DataFrame, commit_edges: Da
 
 def head_changes(observations: DataFrame) -> DataFrame:
     """Each repository branch's first observed head and every later change; failed
-    polls (null head) are ignored."""
-    ok = observations.where(F.col("commit_sha").isNotNull())
-    w = Window.partitionBy("project_id", "branch").orderBy("observed_at", "seq")
-    return ok.withColumn("previous_sha", F.lag("commit_sha").over(w)).where(
-        F.col("previous_sha").isNull() | (F.col("previous_sha") != F.col("commit_sha"))).select(
+    polls (null head) are ignored.
+
+    The previous head comes from a forward fill over one time order of the branch in
+    which every observation asks just before it records its own head, so a branch
+    polled very often spans many tasks instead of one window partition.
+    """
+    ok = observations.where(F.col("commit_sha").isNotNull()).select(
+        "project_id", "branch", "observed_at", "seq", "commit_sha")
+    asks = ok.select("*", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_head"))
+    heads = ok.select("*", F.lit(1).alias("_kind"), F.col("commit_sha").alias("_head"))
+    filled = running_last(asks.unionByName(heads), "_head", [F.col("observed_at"), F.col("seq"), F.col("_kind")],
+                          ["project_id", "branch"], name="previous_sha")
+    return filled.where((F.col("_kind") == 0) & (
+        F.col("previous_sha").isNull() | (F.col("previous_sha") != F.col("commit_sha")))).select(
         "project_id", "branch", "observed_at", "commit_sha", "previous_sha")
 
 
 def drop_stale_updates(updates: DataFrame) -> DataFrame:
     """Updates in arrival order whose generation is not below the highest generation
-    seen before for their build (an equal generation passes)."""
-    before = Window.partitionBy("build_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    return updates.withColumn("_max", F.max("generation").over(before)).where(
-        F.col("_max").isNull() | (F.col("generation") >= F.col("_max"))).drop("_max")
+    seen before for their build (an equal generation passes).
+
+    An update passes exactly when its generation is the running maximum up to and
+    including itself, which a range-partitioned running maximum gives without
+    putting one build's updates through one task."""
+    top = running_max(updates, "generation", [F.col("seq")], ["build_id"], name="_max")
+    return top.where(F.col("_max").isNull() | (F.col("generation") >= F.col("_max"))).drop("_max")
 
 
 def status_change_feed(builds: DataFrame, attrs: DataFrame, effects: DataFrame) -> DataFrame:

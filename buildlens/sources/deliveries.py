@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buildlens.functions import running_max
+
 MAX_BODY_BYTES = 25 * 1024 * 1024
 FORM_CONTENT_TYPE = "application/x-www-form-urlencoded"
 ZERO_SHA = "0" * 40
@@ -258,13 +260,16 @@ def verify_signatures(spark: SparkSession, decoded: DataFrame, github_key: bytes
 def dedupe_deliveries(deliveries: DataFrame, horizon_seconds: int = 24 * 3600) -> DataFrame:
     """Flag redelivered webhooks: a non-empty GUID seen on an earlier delivery (lower
     seq) received no more than the horizon before this one. Empty GUIDs are never
-    duplicates and are kept out of the per-GUID ordering altogether."""
-    from pyspark.sql import Window
-
-    earlier = Window.partitionBy("guid").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    keyed = deliveries.where(F.col("guid") != "").withColumn(
-        "_last", F.max("received_at").over(earlier)
-    ).select(
+    duplicates and are kept out of the per-GUID ordering altogether.
+
+    The latest earlier receipt is a running maximum over the GUID's deliveries in
+    which each delivery asks just before it records its own time, so a GUID
+    redelivered very often spans many tasks instead of one window partition."""
+    keyed = deliveries.where(F.col("guid") != "").select("seq", "guid", "received_at")
+    asks = keyed.select("*", F.lit(0).alias("_kind"), F.lit(None).cast("timestamp").alias("_at"))
+    seen = keyed.select("*", F.lit(1).alias("_kind"), F.col("received_at").alias("_at"))
+    latest = running_max(asks.unionByName(seen), "_at", [F.col("seq"), F.col("_kind")], ["guid"], name="_last")
+    keyed = latest.where(F.col("_kind") == 0).select(
         "seq", "guid",
         F.coalesce(
             F.col("_last") >= F.col("received_at") - F.make_dt_interval(secs=F.lit(horizon_seconds)),

@@ -265,3 +265,38 @@ def test_effect_events_fold_against_brute_force(spark):
             state = ("running", None, t, None) if kind == "start" else (st, err, state[2], t)
         want[eid] = state
     assert got == want
+
+
+def test_head_changes_and_stale_updates_with_hot_keys(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up polls: one branch polled thousands of times with heads that repeat,
+    # failed polls in between, and a few quiet branches.
+    polls = [(i, 1, "main", t0 + dt.timedelta(minutes=i), None if i % 11 == 0 else f"h{(i // 7) % 5}")
+             for i in range(3000)]
+    polls += [(5000 + i, 2, "dev", t0 + dt.timedelta(minutes=i), "x" if i < 2 else "y") for i in range(4)]
+    schema = "seq long, project_id long, branch string, observed_at timestamp, commit_sha string"
+    got = sorted((r.project_id, r.branch, r.observed_at, r.commit_sha, r.previous_sha) for r in
+                 events_op.head_changes(spark.createDataFrame(polls, schema)).collect())
+    want, last = [], {}
+    for seq, project, branch, at, sha in sorted(polls, key=lambda p: (p[1], p[2], p[3], p[0])):
+        if sha is None:
+            continue
+        prev = last.get((project, branch))
+        if prev != sha:
+            want.append((project, branch, at, sha, prev))
+        last[(project, branch)] = sha
+    assert got == sorted(want)
+
+    # One build receives most updates, with generations that go back and forth.
+    updates = [(1, i, (i * 37) % 101 if i % 13 else None) for i in range(3000)]
+    updates += [(b, 10_000 + b * 10 + i, i % 2) for b in range(2, 30) for i in range(3)]
+    kept = sorted((r.build_id, r.seq) for r in events_op.drop_stale_updates(
+        spark.createDataFrame(updates, "build_id long, seq long, generation long")).collect())
+    want, top = [], {}
+    for build, seq, gen in sorted(updates, key=lambda u: (u[0], u[1])):
+        best = top.get(build)
+        if best is None or (gen is not None and gen >= best):
+            want.append((build, seq))
+        if gen is not None:
+            top[build] = gen if best is None else max(best, gen)
+    assert kept == sorted(want)
