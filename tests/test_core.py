@@ -300,3 +300,46 @@ def test_head_changes_and_stale_updates_with_hot_keys(spark):
         if gen is not None:
             top[build] = gen if best is None else max(best, gen)
     assert kept == sorted(want)
+
+
+def test_attribute_result_fold_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    t0 = dt.datetime(2026, 1, 1)
+    statuses = [None, "pending", "building", "succeeded", "failed"]
+    maps = [None, {}, {"out": "/a"}, {"out": "/b", "dev": "/d"}, {"lib": "/l"}]
+    # Made-up jobs: random starting rows and random result sequences, one job with
+    # very many results, mixing plain and conditional completions.
+    attrs, results, seq = [], [], 0
+    for job in range(60):
+        attrs.append((job, 1, f"a{job}", rnd.choice(statuses), rnd.choice(maps), rnd.choice([None, True, False]),
+                      rnd.choice([None, "old"]), rnd.choice([None, t0]), rnd.choice([None, t0])))
+        for _ in range(2000 if job == 0 else rnd.randrange(0, 8)):
+            seq += 1
+            results.append((seq, 1, f"a{job}", rnd.choice(["start", "complete", "complete"]), rnd.choice(statuses),
+                            rnd.choice(maps), rnd.choice([None, True, False]), rnd.choice([None, "e"]),
+                            rnd.choice([None, True, False]), t0 + dt.timedelta(seconds=seq)))
+    aschema = ("id long, build_id long, attr string, status string, outputs map<string,string>, cached boolean, "
+               "error string, started_at timestamp, finished_at timestamp")
+    rschema = ("seq long, build_id long, attr string, kind string, status string, outputs map<string,string>, "
+               "cached boolean, error string, if_unfinished boolean, at timestamp")
+    got = {r.attr: (r.old_status, r.status, r.outputs, r.cached, r.error, r.started_at, r.finished_at) for r in
+           maintenance.apply_attribute_results(spark.createDataFrame(attrs, aschema),
+                                               spark.createDataFrame(results, rschema)).collect()}
+    want = {}
+    for _, _, attr, status, outputs, cached, error, started, finished in attrs:
+        events = [r for r in results if r[2] == attr]
+        if not events:
+            continue
+        old = status
+        for _, _, _, kind, e_status, e_outputs, e_cached, e_error, if_unfinished, at in events:
+            done = status is not None and status not in ("pending", "building")
+            if kind == "start" and not done:
+                status, started = "building", at
+            elif kind == "complete" and not (if_unfinished and done):
+                if e_outputs is not None:
+                    outputs = {**(outputs or {}), **e_outputs}
+                status, cached, error, finished = e_status, bool(e_cached), e_error, at
+        want[attr] = (old, status, outputs, cached, error, started, finished)
+    assert got == want
