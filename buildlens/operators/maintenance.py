@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buildlens.functions import global_row_number
+from buildlens.functions import global_row_number, running_sum
+from buildlens.session import cut_lineage
 from buildlens.schemas import ATTR_FAILURES, ATTR_UNFINISHED, BUILD_FINISHED, BUILD_UNFINISHED
 
 
@@ -227,38 +228,64 @@ def apply_attribute_results(attrs: DataFrame, results: DataFrame) -> DataFrame:
     set and the row is already finished. Output maps merge with the new keys winning;
     a null map keeps the old one. Returns the changed rows.
     """
-    # Maps cannot be ordered, so the events are sorted with a comparator on seq.
-    events = results.groupBy("build_id", "attr").agg(F.array_sort(
-        F.collect_list(F.struct("seq", "kind", "status", "outputs", "cached", "error", "if_unfinished", "at")),
-        lambda a, b: F.when(a["seq"] < b["seq"], -1).when(a["seq"] > b["seq"], 1).otherwise(0),
-    ).alias("_events"))
-    base = attrs.join(events, ["build_id", "attr"])
-    start = F.struct(
-        F.col("status").alias("status"), F.col("outputs").alias("outputs"), F.col("cached").alias("cached"),
-        F.col("error").alias("error"), F.col("started_at").alias("started_at"),
-        F.col("finished_at").alias("finished_at"))
-
-    def step(acc: Column, e: Column) -> Column:
-        done = _finished(acc["status"])
-        started = F.struct(F.lit("building").alias("status"), acc["outputs"].alias("outputs"),
-                           acc["cached"].alias("cached"), acc["error"].alias("error"),
-                           e["at"].alias("started_at"), acc["finished_at"].alias("finished_at"))
-        new_keys = F.coalesce(F.map_keys(e["outputs"]), F.array().cast("array<string>"))
-        merged = F.when(e["outputs"].isNull(), acc["outputs"]).otherwise(F.map_concat(
-            F.map_filter(F.coalesce(acc["outputs"], F.create_map().cast("map<string,string>")),
-                         lambda k, v: ~F.array_contains(new_keys, k)), e["outputs"]))
-        completed = F.struct(e["status"].alias("status"), merged.alias("outputs"),
-                             F.coalesce(e["cached"], F.lit(False)).alias("cached"), e["error"].alias("error"),
-                             acc["started_at"].alias("started_at"), e["at"].alias("finished_at"))
-        skip = (e["kind"] == "start") & done | (e["kind"] == "complete") & F.coalesce(
-            e["if_unfinished"], F.lit(False)) & done
-        return F.when(skip, acc).when(e["kind"] == "start", started).when(e["kind"] == "complete", completed) \
-            .otherwise(acc)
-
-    folded = base.select("id", "build_id", "attr", "status", F.aggregate("_events", start, step).alias("_n"))
-    return folded.select(
-        "id", "build_id", "attr", F.col("status").alias("old_status"), F.col("_n.status").alias("status"),
-        "_n.outputs", "_n.cached", "_n.error", "_n.started_at", "_n.finished_at")
+    # Whether an event applies depends only on the last plain completion before it
+    # (which always applies) and on the first conditional completion with a finished
+    # status after that one: while the job is unfinished every event applies, up to
+    # and including such a completion, and nothing but the next plain completion
+    # applies after it. So each job's events are split into segments at plain
+    # completions by a range-partitioned running count, each segment gets one
+    # summary row, and the final row comes from the last applied events and a
+    # per-output-name merge: one job re-run very many times is never one row.
+    key = ["build_id", "attr"]
+    kind = F.col("kind")
+    plain = (kind == "complete") & ~F.coalesce(F.col("if_unfinished"), F.lit(False))
+    events = running_sum(
+        results.withColumn("_plain", plain).withColumn("_opens", F.col("_plain").cast("int")),
+        "_opens", [F.col("seq")], key, name="_seg")
+    segments = events.groupBy(*key, "_seg").agg(
+        F.max(F.when(F.col("_plain"), F.struct(F.col("status").alias("s")))).alias("_opener"),
+        F.min(F.when((kind == "complete") & ~F.col("_plain") & _done(F.col("status")), F.col("seq"))).alias("_kill"))
+    first_status = attrs.select(*key, F.col("status").alias("_s0"))
+    seg_open = F.when(F.col("_seg") == 0, ~_done(F.col("_s0"))).otherwise(~_done(F.col("_opener.s")))
+    applied = kind.isin("start", "complete") & (F.col("_plain") | seg_open & (
+        F.col("_kill").isNull() | (F.col("seq") <= F.col("_kill"))))
+    marked = cut_lineage(
+        events.join(segments, [*key, "_seg"]).join(first_status, key).withColumn("_applied", applied))
+    completes = F.col("_applied") & (kind == "complete")
+    summary = marked.groupBy(*key).agg(
+        F.max(F.when(F.col("_applied"), F.struct("seq", "kind", "status"))).alias("_last"),
+        F.max(F.when(completes, F.struct("seq", "status", "cached", "error", "at"))).alias("_last_c"),
+        F.max(F.when(F.col("_applied") & (kind == "start"), F.struct("seq", "at"))).alias("_last_s"),
+        F.max(completes & F.col("outputs").isNotNull()).alias("_new_map"),
+    )
+    base = attrs.join(summary, key)
+    # Output names: the value of the last applied completion naming it, else the old one.
+    named = marked.where(completes & F.col("outputs").isNotNull()).select(
+        *key, F.lit(1).alias("_rank"), "seq", F.explode("outputs").alias("_k", "_v"))
+    old_named = base.where(F.col("_new_map")).select(
+        *key, F.lit(0).alias("_rank"), F.lit(None).cast("long").alias("seq"), F.explode("outputs").alias("_k", "_v"))
+    latest = named.unionByName(old_named).groupBy(*key, "_k").agg(
+        F.max(F.struct("_rank", "seq", "_v"))["_v"].alias("_v"))
+    merged = latest.groupBy(*key).agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("_k", "_v")))).alias("_merged"))
+    out = base.join(merged, key, "left")
+    last, last_c, last_s = F.col("_last"), F.col("_last_c"), F.col("_last_s")
+    return out.select(
+        "id", "build_id", "attr", F.col("status").alias("old_status"),
+        F.when(last.isNull(), F.col("status")).when(last["kind"] == "start", F.lit("building"))
+        .otherwise(last["status"]).alias("status"),
+        F.when(F.coalesce("_new_map", F.lit(False)),
+               F.coalesce("_merged", F.create_map().cast("map<string,string>"))).otherwise(F.col("outputs"))
+        .alias("outputs"),
+        F.when(last_c.isNull(), F.col("cached")).otherwise(F.coalesce(last_c["cached"], F.lit(False))).alias("cached"),
+        F.when(last_c.isNull(), F.col("error")).otherwise(last_c["error"]).alias("error"),
+        F.when(last_s.isNull(), F.col("started_at")).otherwise(last_s["at"]).alias("started_at"),
+        F.when(last_c.isNull(), F.col("finished_at")).otherwise(last_c["at"]).alias("finished_at"),
+    )
+
+
+def _done(status: Column) -> Column:
+    return status.isNotNull() & ~status.isin("pending", "building")
 
 
 def apply_build_transitions(builds: DataFrame, effects: DataFrame, transitions: DataFrame) -> tuple[DataFrame, DataFrame]:
