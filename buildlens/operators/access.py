@@ -54,7 +54,9 @@ def visible_projects(users: DataFrame, projects: DataFrame, rules: DataFrame, gr
         F.col("id").alias("project_id"),
         F.format_string("%s:%s/%s", "forge", "owner", "name").alias("_k1"),
         F.format_string("%s:%s/*", "forge", "owner").alias("_k2"))
-    r = F.broadcast(rules.select("key", "rules"))  # configuration: one row per rule key
+    # Rule keys grow with owners and projects, so no broadcast is forced here: adaptive
+    # execution broadcasts this side only after measuring it below the threshold.
+    r = rules.select("key", "rules")
     # The catch-all key is one configuration value; it becomes a literal, not a join.
     star = [list(row["rules"] or []) for row in rules.where(F.col("key") == "*").select("rules").collect()]
     fallback = F.array(*[F.lit(x) for x in star[0]]).cast("array<string>") if star else F.lit(None).cast(
