@@ -7,15 +7,27 @@ from pyspark.sql import functions as F
 
 from buildlens.operators import logs
 from buildlens.plans._io import output_dir, write_result
+from buildlens.schemas import ATTR_FAILURES
 from buildlens.sources.tables import read_tables, spread
 
 
-def _lines(spark: SparkSession, location: str) -> DataFrame:
-    return logs.assemble_log_lines(spread(read_tables(spark, location).log_chunks))
+def _lines(spark: SparkSession, location: str, statuses: list[str] | None = None) -> DataFrame:
+    """Numbered lines of every log, or only of jobs in the given statuses.
+
+    Assembly cuts its lineage (a written table), so a later filter cannot reach below
+    it: jobs that read a few failed logs restrict the chunks first and never assemble
+    the rest of the fleet's logs.
+    """
+    t = read_tables(spark, location)
+    chunks = t.log_chunks
+    if statuses is not None:
+        jobs = t.build_attributes.where(F.col("status").isin(statuses)).select(*logs.LOG_KEY)
+        chunks = chunks.join(jobs, logs.LOG_KEY, "left_semi")
+    return logs.assemble_log_lines(spread(chunks))
 
 
-def _clean_lines(spark: SparkSession, location: str) -> DataFrame:
-    return logs.clean_log_lines(_lines(spark, location))
+def _clean_lines(spark: SparkSession, location: str, statuses: list[str] | None = None) -> DataFrame:
+    return logs.clean_log_lines(_lines(spark, location, statuses))
 
 
 def assemble_log_lines(spark: SparkSession, location: str,
@@ -48,12 +60,12 @@ def cap_log_archive(spark: SparkSession, location: str, limit: int = logs.DEFAUL
 
 def failure_excerpts(spark: SparkSession, location: str, max_lines: int = 8) -> DataFrame:
     t = read_tables(spark, location)
-    return logs.failure_excerpts(_lines(spark, location), t.build_attributes, max_lines)
+    return logs.failure_excerpts(_lines(spark, location, ATTR_FAILURES), t.build_attributes, max_lines)
 
 
 def transient_failures(spark: SparkSession, location: str) -> DataFrame:
     t = read_tables(spark, location)
-    return logs.transient_failures(t.build_attributes, _clean_lines(spark, location))
+    return logs.transient_failures(t.build_attributes, _clean_lines(spark, location, ["failed"]))
 
 
 def warning_groups(spark: SparkSession, location: str, max_groups: int = 50) -> DataFrame:
@@ -67,7 +79,8 @@ def attribute_details(spark: SparkSession, location: str) -> DataFrame:
 
 def failure_report(spark: SparkSession, location: str, tail: int = 50) -> DataFrame:
     t = read_tables(spark, location)
-    return logs.failure_report(t.builds, t.build_attributes, _clean_lines(spark, location), tail)
+    return logs.failure_report(t.builds, t.build_attributes,
+                               _clean_lines(spark, location, ATTR_FAILURES + ["cancelled"]), tail)
 
 
 def log_archive_compaction(spark: SparkSession, location: str,
