@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from buildlens.functions import clean_terminal
-from buildlens.operators.logs import normalize_warning, IGNORED_WARNINGS
+from buildlens.operators.logs import is_kept_warning, normalize_warning
 
 RAW_LINE_SCHEMA = "build_id long, attr string, line_no long, raw binary"
 LINE_STATE_SCHEMA = "last_seq long, next_line long, pending binary"
@@ -81,10 +81,7 @@ def warning_group_updates(lines: DataFrame) -> DataFrame:
     where each was first seen. In update mode every micro-batch publishes the groups it
     changed; the cap and the ranking are applied when the groups are read."""
     line = F.col("line")
-    kept = lines.where(
-        (line.contains("warning:") | line.contains("error:"))
-        & ~F.coalesce(line.contains(IGNORED_WARNINGS[0]) | line.contains(IGNORED_WARNINGS[1]), F.lit(False))
-    )
+    kept = lines.where(is_kept_warning(line))
     level, message = normalize_warning(line)
     return kept.select("build_id", "attr", "line_no", level.alias("level"), message.alias("message")).groupBy(
         "build_id", "attr", "level", "message").agg(
