@@ -19,13 +19,50 @@ RECOMMENDED_CONF = {
 }
 
 
+# Input bytes per shuffle partition and per scan split. Parquet input grows several
+# times when decoded into shuffle rows, so 128 MiB of input keeps a partition within
+# a few hundred MiB of executor memory before it spills.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# Above this many shuffle partitions the per-block bookkeeping of every shuffle (map
+# outputs times reduce partitions) costs more than larger partitions, which spill.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def sized_conf(input_bytes: int, cores: int,
+               target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition settings for jobs that read about input_bytes on `cores` executor cores.
+
+    Shuffles start with one partition per target_bytes of input (at least three per
+    core, at most MAX_SHUFFLE_PARTITIONS), and adaptive execution coalesces the
+    small ones; scans split files at the same size. The range-partitioned running
+    helpers use the shuffle partition count as theirs, so a key holding a third of
+    the rows is spread over a third of these partitions.
+    """
+    if input_bytes < 0 or cores < 1 or target_bytes < 1:
+        raise ValueError("input_bytes must be >= 0, cores and target_bytes >= 1")
+    wanted = -(-input_bytes // target_bytes)
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(3 * cores, wanted))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "buildlens",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs rely on."""
+                  extra: dict[str, str] | None = None, input_bytes: int | None = None,
+                  cores: int | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs rely on.
+
+    With input_bytes and cores (the executor cores of the cluster), partition counts
+    and split sizes come from sized_conf; settings in extra win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    sized = sized_conf(input_bytes, cores) if input_bytes is not None and cores else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -343,3 +343,23 @@ def test_attribute_result_fold_against_brute_force(spark):
                 status, cached, error, finished = e_status, bool(e_cached), e_error, at
         want[attr] = (old, status, outputs, cached, error, started, finished)
     assert got == want
+
+
+def test_sized_conf_scales_with_input():
+    import pytest
+
+    from buildlens.session import MAX_SHUFFLE_PARTITIONS, TARGET_PARTITION_BYTES, sized_conf
+
+    small = sized_conf(10 * 1024 * 1024, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "24"  # three per core floor
+    tib = 1024 ** 4
+    one = sized_conf(tib, cores=800)
+    assert int(one["spark.sql.shuffle.partitions"]) == tib // TARGET_PARTITION_BYTES
+    assert one["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == one["spark.sql.shuffle.partitions"]
+    assert one["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)
+    huge = sized_conf(100 * tib, cores=8000)
+    assert int(huge["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    # One byte past a partition's worth needs one more partition.
+    assert sized_conf(100 * TARGET_PARTITION_BYTES + 1, cores=1)["spark.sql.shuffle.partitions"] == "101"
+    with pytest.raises(ValueError):
+        sized_conf(1, cores=0)
