@@ -10,12 +10,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from buildlens.llm.decontamination import find_benchmark_passages
 from buildlens.llm.languages import fit_languages, held_out, predict_languages
 from buildlens.llm.packing import pack_documents
 from buildlens.llm.prefix_tokens import count_tokens
 from buildlens.llm.quality import judge_quality
+from buildlens.llm.repeated_bytes import remove_repeated_bytes
 from buildlens.llm.secret_scan import scan_secrets
+from buildlens.llm.sentence_spans import remove_repeated_spans
+from buildlens.llm.set_join import join_near_duplicates
 from buildlens.llm.url_rules import judge_urls
 
 
@@ -64,3 +69,24 @@ PAGE_RULES = """VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
 def page_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Whether each crawled page may be used, by its URL."""
     return judge_urls(spark.read.parquet(f"{location}/pages.parquet"), spark.sql(f"SELECT * FROM {PAGE_RULES}"))
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return join_near_duplicates(_documents(spark, location))
+
+
+def benchmark_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return find_benchmark_passages(_documents(spark, location), spark.read.parquet(f"{location}/benchmark.parquet"))
+
+
+def repeated_strings(spark: SparkSession, location: str) -> DataFrame:
+    """What remains of every document without 200-byte strings found elsewhere."""
+    found = remove_repeated_bytes(_documents(spark, location))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def repeated_sentences(spark: SparkSession, location: str) -> DataFrame:
+    """What remains of every document without spans of sentences found earlier."""
+    return remove_repeated_spans(_documents(spark, location))

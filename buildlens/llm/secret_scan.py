@@ -20,10 +20,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from buildlens.llm.batches import in_groups
 
-FOUND = ("doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, "
+FOUND = ("n_assign long, n_access long, n_hex long, base_sha256 string, "
          "spans string, masked string")
 
 
@@ -137,27 +138,35 @@ def mask(text: str, spans: list[tuple[int, int, str, int]]) -> str:
     return "".join([*out, text[done:]])
 
 
-def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, keep: list[str] | None = None) -> DataFrame:
     """Per document the credentials in its whole text.
 
     Counts of the three base kinds; base_sha256, the SHA-256 of their spans written
     kind:start:end and joined by commas; spans, all kinds written likewise (code points, end
     exclusive, by start and then in the order of the rules); masked, the text without them. A null text counts as
-    empty and stays null in masked. docs needs doc_id and text; other columns are ignored.
+    empty and stays null in masked. docs needs doc_id and text; of its columns, those named
+    in keep stay beside the results (doc_id alone by default).
     """
+    keep = ["doc_id"] if keep is None else keep
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = _scanner(rules)
         for batch in batches:
-            for ids, texts in in_groups(batch):
+            at = 0
+            for _, texts in in_groups(batch):
                 rows = []
-                for doc_id, text, spans in zip(ids, texts, scanner.scan([t or "" for t in texts])):
+                for text, spans in zip(texts, scanner.scan([t or "" for t in texts])):
                     base = [s for s in spans if s[2] in BASE]
-                    rows.append((doc_id, *(sum(s[2] == kind for s in base) for kind in BASE),
+                    rows.append((*(sum(s[2] == kind for s in base) for kind in BASE),
                                  hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(spans),
                                  text and mask(text, spans)))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                kept = batch.slice(at, len(texts)).select(keep)
+                at += len(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [*kept.columns, *(pa.array(c, t) for c, t in zip(zip(*rows), types))], [*keep, *names])
 
     names = [part.split()[0] for part in FOUND.split(", ")]
-    types = [pa.int64()] * 4 + [pa.string()] * 3
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(scan, FOUND)
+    types = [pa.int64()] * 3 + [pa.string()] * 3
+    used = docs.select(*dict.fromkeys([*keep, "doc_id", "text"]))
+    schema = StructType([*docs.select(*keep).schema, *StructType.fromDDL(FOUND)])
+    return used.mapInArrow(scan, schema)
