@@ -6,11 +6,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job assumes: UTC wall clock for all timestamp arithmetic, adaptive
+# Settings that decide results: UTC for all timestamp arithmetic, and JSON objects that
+# repeat a key stay readable (the last value counts).
+JOB_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Settings every job assumes: those above, adaptive
 # execution for runtime re-planning (broadcast of small sides after measuring them,
 # coalescing of tiny shuffle partitions, splitting of skewed join partitions).
 RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
+    **JOB_CONF,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -65,7 +72,8 @@ def build_session(master: str | None = None, app_name: str = "buildlens",
     for key, value in {**RECOMMENDED_CONF, **sized, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in JOB_CONF.items():
+        spark.conf.set(key, value)
     return spark
 
 
