@@ -116,8 +116,50 @@ def word_distance(words: Column) -> Column:
     return F.when(F.size(words) > 0, F.sqrt(F.greatest(nearest, F.lit(0.0))))
 
 
+def _figures(s: Column) -> Column:
+    """Counts and the common words' distance of a text; s has text, words and signs."""
+    words, signs = s["words"], s["signs"]
+    lines = F.filter(F.split(s["text"], "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
+    return F.struct(
+        F.size(words).cast("long").alias("n_words"),
+        F.aggregate(words, F.lit(0), lambda n, w: n + F.length(w)).cast("long").alias("word_chars"),
+        F.coalesce(F.regexp_count(signs, F.lit("[#*$%&|<>]")), F.lit(0)).cast("long").alias("n_symbols"),
+        F.coalesce(_let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0)).cast("long").alias("n_dup_lines"),
+        repeated_words(words).cast("long").alias("n_repeat_words"),
+        F.array(*[F.regexp_count(signs, F.lit(c)) for c in CHARACTER_CLASSES]).alias("classes"),
+        word_distance(words).alias("word_distance"),
+    )
+
+
+def _character_distance(f: Column) -> Column:
+    """Distance of the character classes' shares from those of prose."""
+    usual = list(CHARACTER_CLASSES.values())
+
+    def compared(p: Column) -> Column:
+        small = F.greatest(1 - _total(p), F.lit(0.0))
+        both = F.zip_with(F.concat(p, F.array(small)), F.array(*map(F.lit, [*usual, 1 - math.fsum(usual)])), _divergence)
+        return F.sqrt(F.greatest(_total(both), F.lit(0.0)))
+
+    return F.when(f["word_chars"] > 0, _let(F.transform(f["classes"], lambda n: n / f["word_chars"]), compared))
+
+
+def _verdict(f: Column, character_distance: Column) -> Column:
+    base_failed = (f["n_words"] < 20) | (100 * f["n_repeat_words"] > 30 * f["n_words"])
+    far = reduce(lambda a, b: a | b, [
+        (f["n_words"] >= least) & (character_distance > characters) & (f["word_distance"] > common)
+        for characters, common, least in LIMITS])
+    plain = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "word_distance")
+    return F.struct(*[f[c].alias(c) for c in plain], character_distance.alias("character_distance"),
+                    base_failed.alias("base_failed"), (~base_failed & ~F.coalesce(far, F.lit(False))).alias("kept"))
+
+
+FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "word_distance",
+           "character_distance", "base_failed", "kept")
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """docs with its quality figures and verdict; needs a column text, keeps all others.
+    """docs with its quality figures and verdict; needs a column text and keeps all others,
+    but for those that have a figure's name.
 
     n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words are plain counts over the
     whole text, character_distance and word_distance the two distances (null without words).
@@ -125,31 +167,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     kept: base rules and both distances passed. A null or empty text has no words and fails.
     """
     text = F.col("text")
-    # In columns of their own, the words are extracted once for all that follows.
-    # So are all characters but small letters and white space, a small part of most texts.
-    split = docs.withColumn("_words", words_of(text)).withColumn("_signs", F.regexp_replace(text, r"[\p{Ll}\s]+", ""))
-    words = F.col("_words")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
-    counted = (
-        split.withColumn("n_words", F.size(words).cast("long"))
-        .withColumn("word_chars", F.aggregate(words, F.lit(0), lambda n, w: n + F.length(w)).cast("long"))
-        .withColumn("n_symbols", F.coalesce(F.regexp_count("_signs", F.lit("[#*$%&|<>]")), F.lit(0)).cast("long"))
-        .withColumn("n_dup_lines", F.coalesce(_let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0)).cast("long"))
-        .withColumn("n_repeat_words", repeated_words(words).cast("long"))
-        .withColumn("word_distance", word_distance(words))
-        .withColumn("_classes", F.transform(F.array(*[F.regexp_count("_signs", F.lit(c)) for c in CHARACTER_CLASSES]),
-                                            lambda n: n / F.greatest(F.col("word_chars"), F.lit(1))))
-        .drop("_words", "_signs")
-    )
-    parts = [(F.get("_classes", F.lit(i)), F.lit(q)) for i, q in enumerate(CHARACTER_CLASSES.values())]
-    small = (F.greatest(1 - _total(F.col("_classes")), F.lit(0.0)), F.lit(1 - math.fsum(CHARACTER_CLASSES.values())))
-    divergence = reduce(lambda a, b: a + b, [_divergence(p, q) for p, q in [*parts, small]])
-    judged = (
-        counted.withColumn("character_distance", F.when(F.col("word_chars") > 0, F.sqrt(F.greatest(divergence, F.lit(0.0)))))
-        .drop("_classes")
-        .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-    )
-    far = reduce(lambda a, b: a | b, [
-        (F.col("n_words") >= least) & (F.col("character_distance") > characters) & (F.col("word_distance") > common)
-        for characters, common, least in LIMITS])
-    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
+    # All figures are one expression whose steps are bound to names, so that a filter on the
+    # verdict, which Spark moves below the figures, computes each step once too. Signs are all
+    # characters but small letters and white space: a small part of most texts.
+    start = F.struct(text.alias("text"), words_of(text).alias("words"), F.regexp_replace(text, r"[\p{Ll}\s]+", "").alias("signs"))
+    judged = _let(_let(start, _figures), lambda f: _let(F.struct(f.alias("f"), _character_distance(f).alias("d")),
+                                                       lambda x: _verdict(x["f"], x["d"])))
+    rest = [c for c in docs.columns if c not in FIGURES]
+    return docs.select(*rest, judged.alias("_quality")).select(*rest, *[F.col(f"_quality.{c}").alias(c) for c in FIGURES])
