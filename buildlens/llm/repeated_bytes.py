@@ -1,15 +1,15 @@
 """Remove every byte that lies in a long string found elsewhere in the corpus.
 
-Prefix-free parsing turns each text into phrases. The rolling hash of every 24 bytes is a
+Prefix-free parsing turns each text into phrases. The rolling hash of every 128 bytes is a
 possible trigger; the smallest one in each 200-byte string is that string's trigger, and the
 strings that share a trigger in a row make a phrase. Which trigger a string has depends on
 its bytes alone, so equal strings have equal triggers wherever they stand, and the dictionary
 of phrases says what repeats:
 
 - a trigger seen once: nothing in its phrases repeats;
-- a trigger with one phrase, seen twice or more: all of their strings repeat;
-- a trigger with different phrases (at the edges of a repeat): their strings are put in the
-  order of their hashes, and those with an equal neighbour repeat.
+- a phrase seen twice or more: all of its strings repeat;
+- a trigger with different phrases (at the edges of a repeat): the strings of each phrase are
+  compared one by one, for a phrase seen often only once.
 
 So only text near the edges of repeats is looked at string by string, and no suffix array of
 the whole corpus is ever held in one place.
@@ -21,12 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buildlens.session import cut_lineage
 
-TRIGGER = 24
+TRIGGER = 128
 _BYTES = np.random.default_rng(11).integers(1, 1 << 64, 256, np.uint64, endpoint=False) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -77,9 +78,9 @@ def phrases(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return first, last, trigger, rolling.of(first, last + length) + place
 
 
-def _stretches(text: str | None, length: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Parts of a text's bytes that together hold each string once, with where they start."""
-    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+def _stretches(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Parts of a text that together hold each string once, with where they start."""
+    data = np.frombuffer(text, np.uint8)
     for start in range(0, len(data) - length + 1, STRETCH):
         yield start, data[start:start + STRETCH + length - 1]
 
@@ -97,42 +98,63 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text in zip(batch.column("key"), batch.column("text")):
-                for start, data in _stretches(text.as_py(), length):
+                for start, data in _stretches((text.as_py() or "").encode("utf-8", "replace"), length):
                     first, last, trigger, phrase = phrases(data, length)
                     yield pa.RecordBatch.from_arrays([
                         pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), pa.array(np.full(len(first), key.as_py())),
                         pa.array((first + start).astype(np.int64) << 10 | last - first)], ["trigger", "phrase", "key", "place"])
 
     parsed = docs.select("key", "text").mapInArrow(parse, "trigger long, phrase long, key long, place long")
-    dictionary = (parsed.groupBy("trigger").agg(F.count("*").alias("seen"), (F.min("phrase") != F.max("phrase")).alias("differ"))
-                  .where("seen > 1").select("trigger", "differ"))
-    repeats = cut_lineage(parsed.join(dictionary, "trigger").groupBy("key", "differ").agg(F.collect_set("place").alias("places")))
+    dictionary = parsed.groupBy("trigger").agg(F.count("*").alias("total")).where("total > 1")
+    repeated = cut_lineage(parsed.join(dictionary, "trigger").drop("trigger"))
+    seen = repeated.groupBy("phrase").agg(F.count("*").alias("seen"), F.min(F.struct("key", "place")).alias("one"))
+    # Places where all strings repeat, and those whose strings must be compared; of these an
+    # odd number marks a phrase that is seen once, so that its strings are still in question.
+    first_seen = F.struct("key", "place") == F.col("one")
+    places = cut_lineage(repeated.join(seen, "phrase").groupBy("key").agg(
+        F.collect_set(F.when(F.col("seen") > 1, F.col("place"))).alias("whole"),
+        F.collect_set(F.when((F.col("total") > F.col("seen")) & first_seen, 2 * F.col("place") + (F.col("seen") == 1).cast("long"))).alias("edges")))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            packed = [packer.compress((t.as_py() or "").encode("utf-8", "replace")) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "key"]).columns, pa.array(packed, pa.binary())], ["doc_id", "key", "packed"])
+
+    # Texts travel twice to meet what is known of them, so they travel compressed.
+    packed = docs.mapInArrow(compress, "doc_id long, key long, packed binary")
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, places in zip(*[batch.column(c) for c in ("key", "text", "places")]):
-                place = np.sort(places.values.to_numpy())
-                for start, data in _stretches(text.as_py(), length):
-                    own = place[(place >> 10 >= start) & (place >> 10 < start + STRETCH)]
-                    first, n = (own >> 10) - start, (own & 1023) + 1
-                    if len(own):
+            for key, text, edges in zip(*[batch.column(c) for c in ("key", "packed", "edges")]):
+                edge = np.sort(edges.values.to_numpy())
+                place, open_ = edge >> 1, edge & 1
+                for start, data in _stretches(zstandard.decompress(text.as_py()), length):
+                    here = (place >> 10 >= start) & (place >> 10 < start + STRETCH)
+                    if here.any():
+                        first, n = (place[here] >> 10) - start, (place[here] & 1023) + 1
                         at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
                         hashes = _Rolling(data).of(at, at + length)
                         yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(len(at), key.as_py())),
-                                                          pa.array(at + start)], ["string", "key", "start"])
+                                                          pa.array(at + start), pa.array(np.repeat(open_[here], n) > 0)], ["string", "key", "start", "open"])
 
-    edges = docs.join(repeats.where("differ"), "key").select("key", "text", "places").mapInArrow(strings, "string long, key long, start long")
-    twice = edges.groupBy("string").count().where("count > 1").select("string")
-    single = edges.join(twice, "string", "left_semi").groupBy("key").agg(F.collect_set("start").alias("starts"))
+    # Rows that repeat another one's doc_id and text have one key. All their phrases are seen
+    # more than once, so none is in question, and counting their strings by key and place
+    # keeps a repeated row from passing for another place.
+    compared = cut_lineage(packed.join(places.where(F.size("edges") > 0), "key").select("key", "packed", "edges")
+                           .mapInArrow(strings, "string long, key long, start long, open boolean"))
+    place = F.struct("key", "start")
+    twice = compared.groupBy("string").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("string")
+    single = compared.where("open").join(twice, "string", "left_semi").groupBy("key").agg(F.collect_set("start").alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, places, starts in zip(*[batch.column(c) for c in ("doc_id", "text", "places", "starts")]):
-                data = np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), np.uint8)
+            for doc_id, text, whole, starts in zip(*[batch.column(c) for c in ("doc_id", "packed", "whole", "starts")]):
+                data = np.frombuffer(zstandard.decompress(text.as_py()), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
-                if places.is_valid:
-                    place = places.values.to_numpy()
+                if whole.is_valid:
+                    place = whole.values.to_numpy()
                     np.add.at(change, place >> 10, 1)
                     np.add.at(change, (place >> 10) + (place & 1023) + length, -1)
                 if starts.is_valid:
@@ -145,6 +167,6 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     names, types = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"], [pa.int64()] * 4 + [pa.binary()]
-    return (docs.join(repeats.where("not differ").select("key", "places"), "key", "left").join(single, "key", "left")
-            .select("doc_id", "text", "places", "starts")
+    return (packed.join(places.select("key", "whole"), "key", "left").join(single, "key", "left")
+            .select("doc_id", "packed", "whole", "starts")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
