@@ -69,7 +69,8 @@ def resolve_reruns(reruns: DataFrame, projects: DataFrame, builds: DataFrame, at
     """Target of each re-run request: the event's build when it belongs to the project,
     else the newest build of the sha. A check naming one of the build's jobs (the job
     whose name ends with the check's last path segment, when exactly one does) targets
-    that job; a check naming none of them is dropped; a suite targets the whole build."""
+    that job, as does a check with exactly a job's name; any other check, like a suite,
+    targets the whole build."""
     ev = reruns.join(projects.where(F.col("forge") == "github").select(
         F.col("id").alias("project_id"), "forge_repo_id"), "forge_repo_id")
     own = builds.select(F.col("id").alias("build_id"), F.col("project_id").alias("_own_project"))
@@ -82,13 +83,13 @@ def resolve_reruns(reruns: DataFrame, projects: DataFrame, builds: DataFrame, at
     target = target.where(F.col("build_id").isNotNull())
     suffix = F.regexp_extract("name", r"([^/]+)$", 1)
     named = target.where(F.col("name").isNotNull()).join(attrs.select("build_id", "attr"), "build_id").where(
-        F.col("attr").endswith(F.concat(F.lit("."), suffix)))
-    single = named.groupBy("seq").agg(F.count(F.lit(1)).alias("_n"), F.min("attr").alias("attr")).where("_n = 1")
-    checks = target.where(F.col("name").isNotNull()).join(single.select("seq", "attr"), "seq").select(
-        "seq", "project_id", "build_id", "attr", F.lit("attribute").alias("target"))
-    suites = target.where(F.col("name").isNull()).select(
-        "seq", "project_id", "build_id", F.lit(None).cast("string").alias("attr"), F.lit("build").alias("target"))
-    return checks.unionByName(suites)
+        (F.col("attr") == F.col("name")) | F.col("attr").endswith(F.concat(F.lit("."), suffix)))
+    exact = F.max(F.when(F.col("attr") == F.col("name"), F.col("attr")))
+    single = named.groupBy("seq").agg(
+        F.coalesce(exact, F.when(F.count(F.lit(1)) == 1, F.min("attr"))).alias("attr")).where("attr is not null")
+    return target.join(single, "seq", "left").select(
+        "seq", "project_id", "build_id", "attr",
+        F.when(F.col("attr").isNotNull(), "attribute").otherwise("build").alias("target"))
 
 
 def commit_results(matches: DataFrame, builds: DataFrame, attrs: DataFrame, effects: DataFrame) -> DataFrame:

@@ -143,8 +143,10 @@ def status_summaries(builds: DataFrame, attrs: DataFrame) -> DataFrame:
         .otherwise("build in progress")
     )
     n_warnings = F.coalesce(F.size("eval_warnings"), F.lit(0))
-    eval_base = F.when(F.col("eval_completed"), "evaluation succeeded").otherwise(
-        "evaluation failed"
+    eval_base = (
+        F.when(F.col("eval_completed"), "evaluation succeeded")
+        .when(F.col("build_status").isin("pending", "evaluating"), "evaluation pending")
+        .otherwise("evaluation failed")
     )
     eval_line = F.when(
         n_warnings > 0,

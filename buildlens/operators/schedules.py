@@ -121,11 +121,11 @@ def due_schedules(resolved: DataFrame, now: Column) -> DataFrame:
 
 def next_occurrences(resolved: DataFrame, now: Column) -> DataFrame:
     """The first matching whole minute strictly after now, searching calendar days
-    from today through SEARCH_DAYS - 1 days ahead; null when none exists (impossible
+    from today through SEARCH_DAYS days ahead; null when none exists (impossible
     day filters, or an hour or minute out of range)."""
     today = F.to_date(now)
     days = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(SEARCH_DAYS - 1)), lambda d: F.date_add(today, d)),
+        F.transform(F.sequence(F.lit(0), F.lit(SEARCH_DAYS)), lambda d: F.date_add(today, d)),
         lambda day: F.coalesce(F.array_contains("weekdays", F.weekday(day)), F.col("weekdays").isNull())
         & F.coalesce(F.array_contains("monthdays", F.dayofmonth(day)), F.col("monthdays").isNull()),
     )

@@ -150,7 +150,7 @@ def pr_events(decoded: DataFrame) -> DataFrame:
         .when(~gl & hub_change, "change")
     )
     author = F.when(
-        gl, F.when(action.isin("open", "update"), _get("$.user.username"))
+        gl, F.when(action != "reopen", _get("$.user.username"))
     ).otherwise(_get("$.pull_request.user.login"))
     rows = decoded.where(F.col("ok") & is_pr).select(
         "seq", kind.alias("kind"), "forge",

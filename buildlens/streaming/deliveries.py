@@ -1,4 +1,4 @@
-"""Redelivery detection as a stream: per-GUID state that expires after the horizon."""
+"""Redelivery detection as a stream: the latest receipt per GUID."""
 
 from __future__ import annotations
 
@@ -15,9 +15,6 @@ STATE_SCHEMA = "last_received long"
 
 def _flag(horizon_us: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         rows = pd.concat(list(batches)).sort_values("seq")
         last = state.get[0] if state.exists else None
         flags = []
@@ -25,8 +22,6 @@ def _flag(horizon_us: int):
             flags.append(last is not None and received - last <= horizon_us)
             last = received if last is None else max(last, received)
         state.update((int(last),))
-        # Forget the GUID once the event-time watermark passes the horizon.
-        state.setTimeoutTimestamp(int(last // 1000 + horizon_us // 1000))
         yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "guid": rows["guid"].to_numpy(),
                             "duplicate": flags})
 
@@ -37,18 +32,18 @@ def flag_redeliveries(stream: DataFrame, horizon_seconds: int = 24 * 3600) -> Da
     """Streaming form of redelivery detection over a delivery stream in seq order.
 
     State per non-empty GUID is the latest receipt time seen; a delivery is a
-    duplicate when that time lies within the horizon before its own. State is dropped
-    once the event-time watermark passes the latest receipt plus the horizon. Empty
-    GUIDs bypass the state and are never duplicates.
+    duplicate when that time lies within the horizon before its own. The state,
+    one number per GUID, is kept: a watermark that let it go would also drop deliveries
+    that arrive very late. Empty GUIDs bypass the state and are
+    never duplicates.
     """
     horizon_us = horizon_seconds * 1_000_000
     keyed = (
         stream.where(F.col("guid") != "")
-        .withWatermark("received_at", f"{horizon_seconds} seconds")
-        .select("seq", "guid", "received_at", F.unix_micros("received_at").alias("_received_us"))
+        .select("seq", "guid", F.unix_micros("received_at").alias("_received_us"))
     )
     flagged = keyed.groupBy("guid").applyInPandasWithState(
-        _flag(horizon_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        _flag(horizon_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     empty = stream.where(F.col("guid") == "").select("seq", "guid", F.lit(False).alias("duplicate"))
     return flagged.unionByName(empty)

@@ -1,11 +1,13 @@
 """Live build logs: chunks to numbered clean lines while they arrive, and warning
 groups kept current over those lines.
 
-Lines: per log, the keyed state holds the bytes after the last LF, the last chunk
-seq taken and the next line number. Only whole lines leave the state, so a line or
-an escape sequence cut between chunks is never emitted in pieces; a repeated chunk
-(seq already taken) is ignored. An end-of-log marker (seq after the last chunk, no
-data) releases the final line that has no LF. Bytes are decoded and cleaned by the
+Lines: chunks of a log are numbered without gaps. The keyed state holds the bytes after
+the last LF, the range of chunks taken, the next line number, and chunks that arrived
+before their predecessor. Only whole lines leave the state, so a line or an escape
+sequence cut between chunks is never emitted in pieces; a repeated chunk is ignored. A
+chunk from before the first one taken can't be put in its place any more: its lines are
+numbered as they arrive. An end-of-log marker (seq after the last chunk, no data) releases
+what waits and the final line that has no LF. Bytes are decoded and cleaned by the
 same Spark expressions as the batch job, after the stateful step.
 """
 
@@ -22,41 +24,47 @@ from buildlens.functions import clean_terminal
 from buildlens.operators.logs import is_kept_warning, normalize_warning
 
 RAW_LINE_SCHEMA = "build_id long, attr string, line_no long, raw binary"
-LINE_STATE_SCHEMA = "last_seq long, next_line long, pending binary"
+LINE_STATE_SCHEMA = ("first_seq long, last_seq long, next_line long, pending binary, "
+                     "waiting_seqs array<long>, waiting_data array<binary>")
 
 
 def _split_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     build_id, attr = key
-    rows = pd.concat(list(batches)).sort_values(["seq", "end"])
+    first, last, next_line, pending, waiting = None, None, 1, b"", {}
     if state.exists:
-        last_seq, next_line, pending = state.get
-        pending = bytes(pending)
-    else:
-        last_seq, next_line, pending = -(2 ** 63), 1, b""
-    out_no, out_raw = [], []
+        first, last, next_line, pending, seqs, data = state.get
+        pending, waiting = bytes(pending), dict(zip(seqs, map(bytes, data)))
+
+    def numbered(pieces: list[bytes]) -> pd.DataFrame:
+        nonlocal next_line
+        start, next_line = next_line, next_line + len(pieces)
+        return pd.DataFrame({"build_id": [build_id] * len(pieces), "attr": [attr] * len(pieces),
+                             "line_no": range(start, next_line), "raw": pieces})
+
     finished = False
-    for seq, data, end in zip(rows["seq"].tolist(), rows["data"].tolist(), rows["end"].tolist()):
-        if end:
-            finished = True
-            continue
-        if seq <= last_seq:
-            continue
-        last_seq = seq
-        pieces = (pending + bytes(data)).split(b"\n")
-        pending = pieces.pop()
-        for piece in pieces:
-            out_no.append(next_line)
-            out_raw.append(piece)
-            next_line += 1
-    if finished:
-        if pending:
-            out_no.append(next_line)
-            out_raw.append(pending)
-        state.remove()
-    else:
-        state.update((last_seq, next_line, pending))
-    yield pd.DataFrame({"build_id": [build_id] * len(out_no), "attr": [attr] * len(out_no),
-                        "line_no": out_no, "raw": out_raw})
+    for batch in batches:
+        for seq, data, end in zip(batch["seq"].tolist(), batch["data"].tolist(), batch["end"].tolist()):
+            if end:
+                finished = True
+            elif first is None or not first <= seq <= last:
+                waiting.setdefault(seq, bytes(data))
+    for seq in sorted(waiting):
+        if first is not None and seq < first:
+            late = waiting.pop(seq).split(b"\n")
+            yield numbered(late[:-1] if late[-1] == b"" else late)
+            first = seq if seq == first - 1 else first
+        elif first is None or seq == last + 1 or finished:
+            first, last = seq if first is None else first, seq
+            *pieces, pending = (pending + waiting.pop(seq)).split(b"\n")
+            yield numbered(pieces)
+        else:
+            break
+    if finished and pending:
+        yield numbered([pending])
+        pending = b""
+    if first is not None:
+        # Kept after the end too: chunks that come later still follow on.
+        state.update((first, last, next_line, pending, list(waiting), list(waiting.values())))
 
 
 def end_markers(chunks: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from buildlens.sources.eval_lines import parse_eval_lines
 from buildlens.sources.tables import read_tables
 from buildlens.streaming import jobs as live_jobs
 from buildlens.streaming import logs as live_logs
+from buildlens.streaming.deliveries import flag_redeliveries
 from buildlens.streaming.runner import file_stream, new_checkpoint, run_to_parquet, run_updates
 
 
@@ -77,3 +79,43 @@ def test_ingest_stream_equals_batch_with_late_lower_seq(spark, small, out_dir):
     cols = ["build_id", "attr", "seq", "drv_path", "system", "status"]
     assert _rows(got, cols) == _rows(want, cols)
     assert updates.select("batch_id").distinct().count() > 1
+
+
+def test_streams_read_folders_and_take_up_new_files(spark, small, out_dir):
+    _split(f"{small}/log_chunks.parquet", f"{out_dir}/all", 2)
+    folder = f"{out_dir}/tables/log_chunks.parquet"
+    os.makedirs(folder)
+    cols = ["build_id", "attr", "line_no", "line"]
+    for part in ("part-000.parquet", "part-001.parquet"):
+        os.link(f"{out_dir}/all/{part}", f"{folder}/{part}")
+        got = live.live_log_lines(spark, f"{out_dir}/tables", output=f"{out_dir}/lines")
+    want = logs.clean_log_lines(logs.assemble_log_lines(read_tables(spark, small).log_chunks))
+    # A log whose last line was cut by the end of the first run has it in two pieces.
+    assert len(set(_rows(want, cols)) - set(_rows(got, cols))) <= 4
+    assert got.count() >= want.count()
+
+
+def test_chunks_out_of_order_lose_no_line(spark, out_dir):
+    # Made-up chunks: the third comes before the second, and one twice.
+    chunks = f"{out_dir}/chunks"
+    os.makedirs(chunks)
+    for i, rows in enumerate([[(5, b"a\nb")], [(7, b"d\n"), (5, b"a\nb")], [(6, b"c\n")], [(4, b"early\n")]]):
+        data = [{"build_id": 1, "attr": "x", "seq": s, "data": d} for s, d in rows]
+        pq.write_table(pa.Table.from_pylist(data), f"{chunks}/part-{i}.parquet")
+    events = file_stream(spark, chunks, schemas.LOG_CHUNKS, max_files_per_trigger=1).withColumn("end", F.lit(False))
+    got = run_to_parquet(live_logs.live_log_lines(events), f"{out_dir}/lines")
+    assert _rows(got, ["line_no", "line"]) == [(1, "a"), (2, "bc"), (3, "d"), (4, "early")]
+
+
+def test_very_late_deliveries_keep_their_row(spark, out_dir):
+    # Made-up deliveries: one received months before the newest arrives in a later batch.
+    folder = f"{out_dir}/deliveries"
+    for i, (seq, day) in enumerate([(1, "2026-06-01"), (2, "2026-06-02"), (3, "2026-01-01"), (4, "2026-01-01")]):
+        spark.sql(f"select {seq}L seq, timestamp'{day}' received_at, 'g' guid").write.parquet(f"{out_dir}/d{i}")
+        os.makedirs(folder, exist_ok=True)
+        name = next(f for f in os.listdir(f"{out_dir}/d{i}") if f.endswith(".parquet"))
+        os.link(f"{out_dir}/d{i}/{name}", f"{folder}/{i}.parquet")
+    schema = spark.read.parquet(folder).schema
+    flagged = flag_redeliveries(file_stream(spark, folder, schema, max_files_per_trigger=1))
+    got = run_to_parquet(flagged, f"{out_dir}/flags")
+    assert [r["seq"] for r in got.orderBy("seq").collect()] == [1, 2, 3, 4]
