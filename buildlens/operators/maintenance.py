@@ -135,31 +135,36 @@ def apply_cancellations(work_queue: DataFrame, builds: DataFrame, attrs: DataFra
 
 def apply_restarts(work_queue: DataFrame, builds: DataFrame, attrs: DataFrame, effects: DataFrame,
                    failed_builds: DataFrame, systems: list[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Apply the newest restart request of each build.
+    """Apply all restart requests and queued re-runs; those of one build add up.
 
-    full: the build and all its jobs return to pending, its effects are reset and its
+    A re-run of a job returns that job and its build to pending and evicts its cached
+    failure; a re-run without a job is a full restart. full: the build and all its jobs return to pending, its effects are reset and its
     jobs' derivations leave the project's failure cache. failed: only failed or
     cancelled jobs return to pending (their cached failures are evicted); effects stay.
     effects: only the effects are reset (effects_started cleared). resume: pending jobs
     on unsupported systems are dropped and the build goes on building.
     Returns (changes (table_name, key, change), updated tables).
     """
-    latest = _requests(work_queue, "restart").where(F.col("build_id").isNotNull()).groupBy("build_id").agg(
-        F.max_by("mode", "id").alias("mode"))
+    modes = ("full", "failed", "effects", "resume", "job")
+    asked = _requests(work_queue, "restart").where("mode is not null").unionByName(
+        _requests(work_queue, "rerun").withColumn("mode", F.when(F.col("attr").isNull(), "full").otherwise("job"))
+    ).where(F.col("build_id").isNotNull())
+    latest = asked.groupBy("build_id").agg(*[F.bool_or(F.col("mode") == m).alias(f"_{m}") for m in modes])
+    jobs = asked.where(F.col("mode") == "job").select("build_id", "attr").distinct().withColumn("_named", F.lit(True))
+    full, failed, resume = F.col("_full"), F.col("_failed"), F.col("_resume")
     b = builds.join(latest.withColumnRenamed("build_id", "id"), "id", "left")
-    requeue = F.col("mode").isin("full", "failed")
+    requeue = full | failed | F.col("_job")
     new_builds = b.select(*[
-        F.when(requeue, "pending").when(F.col("mode") == "resume", "building").otherwise(F.col(c)).alias(c)
+        F.when(requeue, "pending").when(resume, "building").otherwise(F.col(c)).alias(c)
         if c == "status"
         else F.when(requeue, F.lit(None)).otherwise(F.col(c)).cast(builds.schema[c].dataType).alias(c)
         if c in ("error", "eval_warnings", "started_at", "finished_at")
-        else F.when(F.col("mode").isin("full", "effects"), F.lit(False)).otherwise(F.col(c)).alias(c)
+        else F.when(full | F.col("_effects"), F.lit(False)).otherwise(F.col(c)).alias(c)
         if c == "effects_started"
         else F.col(c) for c in builds.columns])
-    a = attrs.join(latest, "build_id", "left")
-    targeted = (F.col("mode") == "full") | (
-        (F.col("mode") == "failed") & F.col("status").isin(ATTR_FAILURES + ["cancelled"]))
-    dropped = (F.col("mode") == "resume") & (F.col("status") == "pending") & ~F.coalesce(
+    a = attrs.join(latest, "build_id", "left").join(jobs, ["build_id", "attr"], "left")
+    targeted = F.coalesce(full | (failed & F.col("status").isin(ATTR_FAILURES + ["cancelled"])) | F.coalesce("_named", F.lit(False)), F.lit(False))
+    dropped = F.coalesce(resume, F.lit(False)) & ~targeted & (F.col("status") == "pending") & ~F.coalesce(
         F.col("system").isin(list(systems)), F.lit(False))
     new_attrs = a.where(~dropped).select(*[
         F.when(targeted, "pending").otherwise(F.col(c)).alias(c) if c == "status"
@@ -171,7 +176,7 @@ def apply_restarts(work_queue: DataFrame, builds: DataFrame, attrs: DataFrame, e
         "project_id", F.col("drv_path").alias("derivation")).distinct()
     new_failed = failed_builds.join(evict, ["project_id", "derivation"], "left_anti")
     e = effects.join(latest, "build_id", "left")
-    reset_fx = F.col("mode").isin("full", "effects")
+    reset_fx = full | F.col("_effects")
     new_effects = e.select(*[
         F.when(reset_fx, "pending").otherwise(F.col(c)).alias(c) if c == "status"
         else F.when(reset_fx, F.lit(None)).otherwise(F.col(c)).cast(effects.schema[c].dataType).alias(c)
@@ -181,7 +186,7 @@ def apply_restarts(work_queue: DataFrame, builds: DataFrame, attrs: DataFrame, e
         else F.col(c) for c in effects.columns])
     changes = _union([
         latest.select(F.lit("builds").alias("table_name"), F.col("build_id").cast("string").alias("key"),
-                      F.concat(F.lit("restart:"), F.col("mode")).alias("change")),
+                      F.concat(F.lit("restart:"), F.concat_ws("+", *[F.when(F.col(f"_{m}"), m) for m in modes])).alias("change")),
         a.where(targeted).select(F.lit("build_attributes").alias("table_name"),
                                  F.col("id").cast("string").alias("key"), F.lit("pending").alias("change")),
         a.where(dropped).select(F.lit("build_attributes").alias("table_name"),
