@@ -43,9 +43,10 @@ def visible_projects(users: DataFrame, projects: DataFrame, rules: DataFrame, gr
     (user '*'). A private project is visible through the most specific viewer rule key
     that exists for it ('forge:owner/name', then 'forge:owner/*', then '*'), even when
     that key's list is empty; rules name 'provider:user', 'provider:*' (a provider-wide
-    row, user 'provider:*') or 'provider:group:name'. Forge read grants add the rest.
+    row, user 'provider:*') or 'provider:group:name' (one row for the whole group, under
+    that name, however many members it has). Forge read grants add the rest.
     """
-    qualified = users.select(_qualified().alias("user"), "provider", "username", "groups")
+    qualified = users.select(_qualified().alias("user"), "provider", "username")
     admin_rows = qualified.where(F.col("user").isin(list(admins))).select(
         "user", F.lit(None).cast("bigint").alias("project_id"), F.lit("admin").alias("via"))
     public = projects.where(~F.col("private")).select(
@@ -74,10 +75,8 @@ def visible_projects(users: DataFrame, projects: DataFrame, rules: DataFrame, gr
         ["_left", "_rest"]).select("user", "project_id", F.lit("rule").alias("via"))
     by_provider = parsed.where(~group_rule & (F.col("_rest") == "*") & (F.col("_left") != "")).select(
         F.concat(F.col("_left"), F.lit(":*")).alias("user"), "project_id", F.lit("rule").alias("via"))
-    members = qualified.select("user", "provider", F.explode_outer("groups").alias("group"))
     by_group = parsed.where(group_rule).select(
-        "project_id", F.regexp_replace("_left", ":group$", "").alias("provider"), F.col("_rest").alias("group")
-    ).join(members, ["provider", "group"]).select("user", "project_id", F.lit("rule").alias("via"))
+        F.concat_ws(":", "_left", "_rest").alias("user"), "project_id", F.lit("rule").alias("via"))
     forge = grants.where("read").join(private.select("project_id"), "project_id", "left_semi").select(
         "user", "project_id", F.lit("forge").alias("via"))
     return admin_rows.unionByName(public).unionByName(by_user).unionByName(by_provider).unionByName(
@@ -86,21 +85,19 @@ def visible_projects(users: DataFrame, projects: DataFrame, rules: DataFrame, gr
 
 def controllable_builds(builds: DataFrame, projects: DataFrame, grants: DataFrame, admins: list[str],
                         open_control: bool = False) -> DataFrame:
-    """(build_id, user, via) rows of who may restart or cancel builds: admins (one row
-    each, build null), the PR author of a PR build, and writers of the build's repo;
-    with open control everyone may (user '*', build null). A union of equi-joins, not
-    one join on an OR condition."""
+    """(project_id, build_id, user, via) rows of who may restart or cancel builds. A null
+    build stands for all builds of the project, a null project for all builds at all.
+
+    The PR author of a build controls that build, writers of a repository all its builds,
+    and admins everything; with open control everyone does (user '*'). So the rows grow
+    with authors and grants, not with builds times writers."""
     spark = builds.sparkSession
-    admin_rows = spark.createDataFrame([(None, a, "admin") for a in admins],
-                                       "build_id bigint, user string, via string")
-    b = builds.select(F.col("id").alias("build_id"), "project_id", "pr_number", "pr_author").join(
-        projects.select(F.col("id").alias("project_id"), "forge"), "project_id")
-    authors = b.where(F.col("pr_number").isNotNull() & F.col("pr_author").isNotNull()).select(
-        "build_id", _qualified("forge", "pr_author").alias("user"), F.lit("pr_author").alias("via"))
-    writers = b.select("build_id", "project_id").join(
-        grants.where("write").select("project_id", "user"), "project_id").select(
-        "build_id", "user", F.lit("writer").alias("via"))
-    rows = admin_rows.unionByName(authors).unionByName(writers)
-    if open_control:
-        rows = rows.unionByName(spark.createDataFrame([(None, "*", "open")], rows.schema))
-    return rows.distinct()
+    everywhere = [(None, None, a, "admin") for a in admins] + ([(None, None, "*", "open")] if open_control else [])
+    rows = spark.createDataFrame(everywhere, "project_id bigint, build_id bigint, user string, via string")
+    authored = builds.where(F.col("pr_number").isNotNull() & F.col("pr_author").isNotNull()).select(
+        "project_id", F.col("id").alias("build_id"), "pr_author")
+    authors = authored.join(projects.select(F.col("id").alias("project_id"), "forge"), "project_id").select(
+        "project_id", "build_id", _qualified("forge", "pr_author").alias("user"), F.lit("pr_author").alias("via"))
+    writers = grants.where("write").select(
+        "project_id", F.lit(None).cast("bigint").alias("build_id"), "user", F.lit("writer").alias("via"))
+    return rows.unionByName(authors).unionByName(writers).distinct()

@@ -333,8 +333,9 @@ def apply_build_transitions(builds: DataFrame, effects: DataFrame, transitions:
 def apply_effect_events(effects: DataFrame, builds: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Record effect events in seq order: a build's first trigger marks its effects
     started and records the triggering ref (later triggers change nothing); a
-    discovery drops effects whose names vanished and resets the rest to pending; a
-    start marks one effect running; a finish records its outcome.
+    discovery drops effects whose names vanished, resets the rest to pending and adds
+    new names as pending effects (with a null id until they are stored); a start marks
+    one effect running; a finish records its outcome.
 
     events: (seq, build_id, kind, name, names, status, error, branch, commit_sha, at).
     Returns (updated builds, updated effects).
@@ -347,7 +348,9 @@ def apply_effect_events(effects: DataFrame, builds: DataFrame, events: DataFrame
         F.col("_t.commit_sha").alias("effects_commit_sha"))
     discovered = events.where(F.col("kind") == "discover").groupBy("build_id").agg(
         F.max_by("names", "seq").alias("_names"), F.max("seq").alias("_dseq"))
-    e = effects.join(discovered, "build_id", "left")
+    found = discovered.select("build_id", F.explode(F.array_distinct("_names")).alias("name"))
+    new = found.join(effects, ["build_id", "name"], "left_anti")
+    e = effects.unionByName(new, allowMissingColumns=True).join(discovered, "build_id", "left")
     kept = e.where(F.col("_names").isNull() | F.array_contains("_names", F.col("name")))
     # Only events after the build's last discovery count, and the state they leave is
     # set by the last of them (a start) or by the last of them and the last start

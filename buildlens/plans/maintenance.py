@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buildlens.operators import check_runs
 from buildlens.operators import maintenance as m
 from buildlens.plans._io import output_dir, write_result
 from buildlens.plans.defaults import DEFAULT_NOW, DEFAULT_SYSTEMS
@@ -74,6 +75,15 @@ def update_failure_cache(spark: SparkSession, location: str, url_prefix: str = "
                         "failed_builds", output)
 
 
+def sync_check_runs(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """The checks to create or update at the forge; the check runs are written anew."""
+    t = read_tables(spark, location)
+    report, stored = check_runs.sync_check_runs(t.builds, t.build_attributes, t.projects, t.check_runs)
+    path = output_dir(report, "check_runs", output)
+    _write_tables({"check_runs": stored}, f"{path}/tables")
+    return write_result(report, "check_runs", f"{path}/report")
+
+
 def apply_attribute_results(spark: SparkSession, location: str, results: DataFrame,
                             output: str | None = None) -> DataFrame:
     """Fold a batch of job starts and completions into the stored attributes."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buildlens.operators import rollups, trends
+from buildlens.operators import performance, rollups, trends
 from buildlens.plans.defaults import DEFAULT_NOW
 from buildlens.sources.tables import read_tables
 
@@ -83,3 +83,12 @@ def slowest_attributes(spark: SparkSession, location: str, runs: int = 50, k: in
 def failure_streaks(spark: SparkSession, location: str) -> DataFrame:
     t = read_tables(spark, location)
     return trends.failure_streaks(t.projects, t.builds, t.build_attributes)
+
+
+def builder_load(spark: SparkSession, location: str) -> DataFrame:
+    return performance.builder_load(read_tables(spark, location).build_attributes)
+
+
+def delivery_performance(spark: SparkSession, location: str, effect: str = "deploy") -> DataFrame:
+    t = read_tables(spark, location)
+    return performance.delivery_performance(t.builds, t.build_effects, effect)

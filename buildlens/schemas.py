@@ -68,6 +68,10 @@ COMMIT_EDGES = _struct(("project_id", L), ("sha", S), ("parent_sha", S))
 
 STORE_PATHS = _struct(("path", S))
 
+CHECK_RUNS = _struct(
+    ("project_id", L), ("sha", S), ("name", S), ("attr", S), ("external_id", L), ("timestamp", D),
+)
+
 TABLES: dict[str, T.StructType] = {
     "projects": PROJECTS,
     "builds": BUILDS,
@@ -81,6 +85,7 @@ TABLES: dict[str, T.StructType] = {
     "eval_lines": EVAL_LINES,
     "commit_edges": COMMIT_EDGES,
     "store_paths": STORE_PATHS,
+    "check_runs": CHECK_RUNS,
 }
 
 # Columns that must never be null, and the keys that must be unique, per stored table.

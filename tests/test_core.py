@@ -99,7 +99,7 @@ def test_visibility_uses_most_specific_rule(spark):
     grants = spark.createDataFrame([("github:bob", 1, True)], "user string, project_id long, read boolean")
     got = {(r.user, r.project_id, r.via) for r in access.visible_projects(
         users, projects, rules, grants, ["gitlab:cy"]).collect()}
-    assert got == {("gitlab:cy", None, "admin"), ("*", 3, "public"), ("github:ann", 2, "rule"),
+    assert got == {("gitlab:cy", None, "admin"), ("*", 3, "public"), ("github:group:ops", 2, "rule"),
                    ("gitlab:*", 2, "rule"), ("github:bob", 1, "forge")}
 
 
