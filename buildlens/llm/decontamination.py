@@ -29,17 +29,26 @@ def tokens_of(text: Column) -> Column:
     return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
 
 
-def _seeds(tokens: Column) -> Column:
-    """Per place and mask (place, hash) of the selected tokens of the window there."""
-    def at(w: Column, i: Column, number: int, mask: str) -> Column:
-        chosen = [F.get(w, i + j) for j, on in enumerate(mask) if on == "1"]
-        return F.xxhash64(F.lit(number), *chosen)
+def _seeds(texts: DataFrame) -> DataFrame:
+    """Per window of the column tokens and per mask, its place and the seed: the hash of the
+    tokens that the mask selects. Other columns stay.
 
-    span = max(map(len, MASKS))
-    windows = F.slice(F.array_repeat(F.lit(0), F.size(tokens)), F.lit(1), F.greatest(F.size(tokens) - (span - 1), F.lit(0)))
-    # Bound to w, the tokens are not computed again for every window.
-    return F.flatten(F.transform(F.array(tokens), lambda w: F.flatten(F.transform(windows, lambda _, i: F.array(
-        *[F.struct(i.alias("place"), at(w, i, n, mask).alias("seed")) for n, mask in enumerate(MASKS)])))))
+    Windows are numbered first and hashed in a plain projection, so that Spark compiles the
+    whole step. Texts too short for a window give one row with a seed that equals none.
+    """
+    n, span, w = len(MASKS), max(map(len, MASKS)), F.col("tokens")
+    # The outer form keeps Spark from adding a filter that would split each text again.
+    numbers = F.explode_outer(F.when(F.size(w) >= span, F.sequence(F.lit(0), n * (F.size(w) - span + 1) - 1)))
+    place = F.col("place")
+    by_mask = [F.xxhash64(F.lit(number), *[F.get(w, place + j) for j, on in enumerate(mask) if on == "1"])
+               for number, mask in enumerate(MASKS)]
+    seed = by_mask[0]
+    for number, other in enumerate(by_mask[1:], 1):
+        seed = F.when(F.col("number") % n == number, other).otherwise(seed)
+    rest = [c for c in texts.columns if c != "tokens"]
+    return (texts.select("*", numbers.alias("number"))
+            .select(*rest, "tokens", "number", F.floor(F.col("number") / n).cast("int").alias("place"))
+            .select(*rest, "place", seed.alias("seed")))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -52,12 +61,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.xxhash64("doc_id", "text").alias("_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.select("item_id", tokens_of(F.col("text")).alias("item")).where(F.size("item") >= max(map(len, MASKS)))
-    seeds = cut_lineage(items.select("item_id", F.explode(_seeds(F.col("item"))).alias("s"))
-                        .select("item_id", F.col("s.seed").alias("seed"), F.col("s.place").alias("item_place")))
+    seeds = cut_lineage(_seeds(items.withColumnRenamed("item", "tokens")).withColumnRenamed("place", "item_place"))
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    tokens = docs.select("_key", tokens_of(F.col("text")).alias("w"))
-    windows = tokens.select("_key", F.explode(_seeds(F.col("w"))).alias("s")).select("_key", "s.seed", "s.place")
+    windows = _seeds(docs.select("_key", tokens_of(F.col("text")).alias("tokens")))
     # How far the item's first token lies from the document's: equal for all hits of one copy.
     hits = cut_lineage(windows.join(seeds, "seed").select("_key", "item_id", (F.col("place") - F.col("item_place")).alias("start")).distinct())
 
