@@ -80,8 +80,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.col("item"), lambda t, i: F.coalesce(F.when(i + F.col("start") >= 0, F.get(w, i + F.col("start")) == t), F.lit(False))))[0].alias("same"))
         .select("doc_id", "item_id", "start", F.transform(F.array("same"), equal_around)[0].alias("matched"),
                 F.least(F.size("same"), F.lit(AROUND)).alias("compared"))
-        .where(F.col("matched") * AROUND >= F.col("compared") * MATCHED)
     )
     best = F.max(F.struct("matched", (-F.col("start")).alias("before"), "compared"))
+    # All hits of an item compare as many tokens, so the best one decides. Judged before the
+    # grouping, the condition would move into the joins, which don't have all its columns yet.
     return (placed.groupBy("doc_id", "item_id").agg(best.alias("best"))
+            .where(F.col("best.matched") * AROUND >= F.col("best.compared") * MATCHED)
             .select("doc_id", "item_id", (-F.col("best.before")).alias("start"), "best.matched", "best.compared"))
