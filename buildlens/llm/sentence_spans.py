@@ -1,7 +1,7 @@
 """Remove sentences that repeat what stands elsewhere in the corpus.
 
-Every run of several consecutive sentences is a span; spans slide by one sentence. Equal
-spans meet by their hash, the first one in order of documents stays, and the sentences that
+Runs of several consecutive sentences are spans; one starts and one ends at each sentence,
+so that spans reach both ends of a repeated passage. Equal spans meet by their hash, the first one in order of documents stays, and the sentences that
 any other one covers are removed.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -19,9 +20,8 @@ from buildlens.llm.batches import in_groups
 
 # A sentence ends with its mark and the white space after it, or with a line.
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?=\s|$)\s*|[.!?]+|\n\s*|$)")
-# A span starts at each sentence and is the shortest run with both: three sentences and 15
-# words, so that a few short common sentences are no repeat. Long sentences need no third:
-# 40 words are a span too.
+# A span has three sentences and 15 words, so that a few short common sentences are no
+# repeat. Long sentences need no third: 40 words are a span too.
 SENTENCES, WORDS, ENOUGH_WORDS = 3, 15, 40
 
 
@@ -38,22 +38,31 @@ def sentences_of(text: str) -> list[str]:
 
 
 def spans_of(sentences: list[str]) -> list[tuple[int, int, int]]:
-    """(first sentence, number of sentences, hash) of every span."""
-    sizes = [len(s.split()) for s in sentences]
+    """(first sentence, number of sentences, hash) of every span: the shortest that starts
+    and the shortest that ends at each sentence. Together they cover every sentence of any
+    longer run."""
     bare = [" ".join(s.split()) for s in sentences]
-    out, end, words = [], 0, 0
+    before = [0, *accumulate(len(s.split()) for s in sentences)]
+
+    def enough(start: int, end: int) -> bool:
+        words = before[end] - before[start]
+        return words >= ENOUGH_WORDS or end - start >= SENTENCES and words >= WORDS
+
+    runs, end = set(), 0
     for start in range(len(sentences)):
-        while end < len(sentences) and words < ENOUGH_WORDS and (end - start < SENTENCES or words < WORDS):
-            words += sizes[end]
+        while end < len(sentences) and not enough(start, end):
             end += 1
-        if words >= ENOUGH_WORDS or end - start >= SENTENCES and words >= WORDS:
-            digest = xxhash.xxh3_64_intdigest(" ".join(bare[start:end]).encode("utf-8", "replace"))
-            out.append((start, end - start, digest - (1 << 63)))
-        words -= sizes[start]
-        # A run that was one long sentence starts anew behind it.
-        if end == start:
-            end, words = start + 1, 0
-    return out
+        if not enough(start, end):
+            break
+        runs.add((start, end))
+    start = 0
+    for end in range(1, len(sentences) + 1):
+        while enough(start + 1, end):
+            start += 1
+        if enough(start, end):
+            runs.add((start, end))
+    return [(start, end - start, xxhash.xxh3_64_intdigest(" ".join(bare[start:end]).encode("utf-8", "replace")) - (1 << 63))
+            for start, end in sorted(runs)]
 
 
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
