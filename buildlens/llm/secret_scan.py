@@ -35,13 +35,24 @@ class Rule(NamedTuple):
     group: int = 0
 
 
+# A private key: its first line and all up to its last one. Where that is missing or far off,
+# the lines of base64 that follow, which may be quoted, indented or joined by written-out
+# line ends; a short run of letters counts only as a whole line.
+_GAP = r"""(?:\\+[nrt]?|[\s"'>#*|,+/])*+"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----)){0,20000}+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"""(?:{_GAP}(?:[A-Za-z0-9+/]{{16,}}+=*|[A-Za-z0-9+/]++=*(?=[\x20\t]*(?:[\r\n\\"'<]|\Z))))*+)"""
+)
+
 # The first three are the base rules; the others find keys with a known shape.
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     # Matches of [0-9a-f]+ with 24 or more characters.
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("forge_token", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
