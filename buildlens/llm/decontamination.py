@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from buildlens.session import cut_lineage
 
-# Tokens of a window that count (1) and that may differ (0).
-MASKS = ("1101101", "1011011")
+# Tokens of a window that count (1) and that may differ (0). Together the masks hit every
+# passage that the rule below accepts, wherever its changed tokens are.
+MASKS = ("11111", "111011", "1101011", "1111001")
+# Items with fewer tokens match nothing.
+LEAST_TOKENS = 7
 # A passage is found where `MATCHED` of `AROUND` aligned tokens are equal; items with fewer
 # tokens need the same share of all theirs.
 AROUND, MATCHED = 15, 12
@@ -36,7 +39,8 @@ def _seeds(texts: DataFrame) -> DataFrame:
     Windows are numbered first and hashed in a plain projection, so that Spark compiles the
     whole step. Texts too short for a window give one row with a seed that equals none.
     """
-    n, span, w = len(MASKS), max(map(len, MASKS)), F.col("tokens")
+    # At a text's end the longer masks select fewer tokens; what they hit is judged like the rest.
+    n, span, w = len(MASKS), min(map(len, MASKS)), F.col("tokens")
     # The outer form keeps Spark from adding a filter that would split each text again.
     numbers = F.explode_outer(F.when(F.size(w) >= span, F.sequence(F.lit(0), n * (F.size(w) - span + 1) - 1)))
     place = F.col("place")
@@ -60,7 +64,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item, for its best place; repeated rows count once.
     """
     docs = docs.select(F.xxhash64("doc_id", "text").alias("_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    items = benchmark.select("item_id", tokens_of(F.col("text")).alias("item")).where(F.size("item") >= max(map(len, MASKS)))
+    items = benchmark.select("item_id", tokens_of(F.col("text")).alias("item")).where(F.size("item") >= LEAST_TOKENS)
     seeds = cut_lineage(_seeds(items.withColumnRenamed("item", "tokens")).withColumnRenamed("place", "item_place"))
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
