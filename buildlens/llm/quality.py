@@ -23,6 +23,22 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une est que pour dans qui au sur par pas avec",
     "es": "de la que el en y los se del las por un con no una para su es al lo",
 }
+# Looked at only where a text is far from those above.
+FURTHER_WORDS = {
+    "it": "di e il la che in a per un è del non con le si da una i sono al",
+    "pt": "de a o e que do da em um para é com não uma os no se na por as",
+    "nl": "de van een het en in is dat op te zijn met voor niet die aan er om ook als",
+    "sv": "och i att det som en på är av för med den till inte har de om ett var jag",
+    "da": "og i at det er en til af på for med den der som ikke de har et jeg var",
+    "pl": "i w na z się do nie to że jest o od a po jak za przez ale co tym",
+    "cs": "a se v na je že to s z do o i ve jako by za pro byl které od",
+    "ro": "și de în a la cu pe că o nu din un mai este care se pentru au fi să",
+    "hu": "a az és hogy nem is egy ez meg van de volt csak el azt ha már még mint vagy",
+    "fi": "ja on ei että oli se hän en joka mutta ovat kun niin myös sen tai olla mitä kuin ole",
+    "tr": "ve bir bu da de için ile çok o ne olarak daha gibi olan en var sonra kadar ki mi",
+    "id": "yang dan di dengan untuk dari pada dalam ini itu tidak adalah ke akan oleh juga sebagai ada atau karena",
+    "vi": "và của là có không được trong một cho người các với những này đã để khi về ở từ",
+}
 # Part of all words that they are, spread by rank as 1/rank.
 COMMON_SHARE = 0.35
 # Characters of prose by class: capitals, digits, punctuation, other signs; the rest is
@@ -37,6 +53,8 @@ CHARACTER_CLASSES = {
 # by them: a short text's histogram says little. Characters, words, least words; both
 # distances must be exceeded.
 LIMITS = ((0.30, 0.0, 60), (0.0, 0.43, 100), (0.20, 0.30, 30))
+# Up to here no limit for words is exceeded.
+NEAR = min(common for _, common, _ in LIMITS if common)
 
 SPACE = r"\x20\x09-\x0D"
 WINDOW = 8
@@ -90,7 +108,11 @@ def repeated_words(words: Column) -> Column:
 
 def word_distance(words: Column) -> Column:
     """Distance of the common words' frequencies from those of the nearest language."""
-    known = sorted({w for ws in COMMON_WORDS.values() for w in ws.split()})
+    return _let(_distance_from(words, COMMON_WORDS), lambda d: F.when(d > NEAR, F.least(d, _distance_from(words, FURTHER_WORDS))).otherwise(d))
+
+
+def _distance_from(words: Column, languages: dict[str, str]) -> Column:
+    known = sorted({w for ws in languages.values() for w in ws.split()})
     hits = F.sort_array(F.filter(words, lambda w: w.isin(known)))
 
     def counted(hits: Column) -> Column:
@@ -103,7 +125,7 @@ def word_distance(words: Column) -> Column:
         return _let(F.array_distinct(hits), counts)
 
     def from_language(found: Column, language: str) -> Column:
-        ranked = COMMON_WORDS[language].split()
+        ranked = languages[language].split()
         scale = COMMON_SHARE / sum(1 / r for r in range(1, len(ranked) + 1))
         usual = F.create_map(*[F.lit(x) for r, w in enumerate(ranked, 1) for x in (w, scale / r)])
         both = F.filter(F.transform(found, lambda x: F.struct(
@@ -112,10 +134,15 @@ def word_distance(words: Column) -> Column:
                     + (COMMON_SHARE - _total(F.transform(b, lambda x: x["q"]))) / 2
                     + _divergence(1 - _total(F.transform(b, lambda x: x["p"])), F.lit(1 - COMMON_SHARE)))
 
-    nearest = _let(_let(hits, counted), lambda found: F.least(*[from_language(found, k) for k in COMMON_WORDS]))
+    nearest = _let(_let(hits, counted), lambda found: F.least(*[from_language(found, k) for k in languages]))
     return F.when(F.size(words) > 0, F.sqrt(F.greatest(nearest, F.lit(0.0))))
 
 
+def _in_latin_script(text: Column) -> Column:
+    """Whether half of the letters or more are Latin, as in all languages with common words here."""
+    return 2 * F.regexp_count(text, F.lit(r"\p{IsLatin}")) >= F.regexp_count(text, F.lit(r"\p{L}"))
+
+
 def _figures(s: Column) -> Column:
     """Counts and the common words' distance of a text; s has text, words and signs."""
     words, signs = s["words"], s["signs"]
@@ -143,10 +170,12 @@ def _character_distance(f: Column) -> Column:
     return F.when(f["word_chars"] > 0, _let(F.transform(f["classes"], lambda n: n / f["word_chars"]), compared))
 
 
-def _verdict(f: Column, character_distance: Column) -> Column:
+def _verdict(f: Column, character_distance: Column, text: Column) -> Column:
     base_failed = (f["n_words"] < 20) | (100 * f["n_repeat_words"] > 30 * f["n_words"])
+    # In another script every text is far from all common words, so that says nothing.
     far = reduce(lambda a, b: a | b, [
         (f["n_words"] >= least) & (character_distance > characters) & (f["word_distance"] > common)
+        & (_in_latin_script(text) if common else F.lit(True))
         for characters, common, least in LIMITS])
     plain = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "word_distance")
     return F.struct(*[f[c].alias(c) for c in plain], character_distance.alias("character_distance"),
@@ -172,6 +201,6 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     # characters but small letters and white space: a small part of most texts.
     start = F.struct(text.alias("text"), words_of(text).alias("words"), F.regexp_replace(text, r"[\p{Ll}\s]+", "").alias("signs"))
     judged = _let(_let(start, _figures), lambda f: _let(F.struct(f.alias("f"), _character_distance(f).alias("d")),
-                                                       lambda x: _verdict(x["f"], x["d"])))
+                                                       lambda x: _verdict(x["f"], x["d"], text)))
     rest = [c for c in docs.columns if c not in FIGURES]
     return docs.select(*rest, judged.alias("_quality")).select(*rest, *[F.col(f"_quality.{c}").alias(c) for c in FIGURES])
