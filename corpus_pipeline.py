@@ -26,12 +26,19 @@ def keep_prose(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame
     return judge_quality(docs).where("kept").select(*docs.columns)
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """docs with a key of each row that is never null: doc_id may be null or stand for several texts."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest doc_id. Rows
-    that repeat its doc_id go too; rows without doc_id stay."""
-    groups = join_near_duplicates(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.where("doc_id is not null").join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    """One document of each group of near-duplicates: that with the smallest doc_id; a row
+    without doc_id comes last. Of repeated rows one stays."""
+    rows = _with_row(docs)
+    groups = join_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").distinct().join(groups, "_row").groupBy("component_id").agg(F.min(place)["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
