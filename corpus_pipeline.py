@@ -43,9 +43,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, location: str)
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents without passages of benchmark items."""
-    benchmark = spark.read.parquet(f"{location}/benchmark.parquet")
-    found = find_benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    benchmark, rows = spark.read.parquet(f"{location}/benchmark.parquet"), _with_row(docs)
+    found = find_benchmark_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
