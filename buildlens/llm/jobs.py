@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from buildlens.llm.decontamination import find_benchmark_passages
 from buildlens.llm.languages import fit_languages, held_out, predict_languages
+from buildlens.llm.lexical_search import search_documents
 from buildlens.llm.packing import pack_documents
 from buildlens.llm.prefix_tokens import count_tokens
 from buildlens.llm.quality import judge_quality
@@ -21,6 +22,7 @@ from buildlens.llm.repeated_bytes import remove_repeated_bytes
 from buildlens.llm.secret_scan import scan_secrets
 from buildlens.llm.sentence_spans import remove_repeated_spans
 from buildlens.llm.set_join import join_near_duplicates
+from buildlens.llm.source_mix import mix_sources
 from buildlens.llm.url_rules import judge_urls
 
 
@@ -90,3 +92,13 @@ def repeated_strings(spark: SparkSession, location: str) -> DataFrame:
 def repeated_sentences(spark: SparkSession, location: str) -> DataFrame:
     """What remains of every document without spans of sentences found earlier."""
     return remove_repeated_spans(_documents(spark, location))
+
+
+def source_mixture(spark: SparkSession, location: str) -> DataFrame:
+    """How many words a training mix takes of every document. Sources weigh 1, 2, 3 in turn."""
+    return mix_sources(_documents(spark, location), weight="1 + (position - 1) % 3")
+
+
+def benchmark_search(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search_documents(_documents(spark, location), spark.read.parquet(f"{location}/benchmark.parquet"))
