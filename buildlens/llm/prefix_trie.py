@@ -127,9 +127,12 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
     shared = _may_be_shared(beginnings)
     depth, digest = F.col("depth"), F.col("digest")
     last = beginnings.groupBy("conv_id").agg(F.max("depth").alias("depth")).withColumn("last", F.lit(True))
-    rows = cut_lineage(
-        beginnings.withColumns({"open": (depth == 0) | shared(depth, digest), "below_open": (depth <= 1) | shared(depth - 1, F.coalesce("parent", digest))})
-        .join(last, ["conv_id", "depth"], "left").withColumn("last", F.coalesce("last", F.lit(False))))
+    rows = beginnings.join(last, ["conv_id", "depth"], "left").withColumns(
+        {"last": F.coalesce("last", F.lit(False)), "_single": F.when((depth == 0) | shared(depth, digest), 0).otherwise(1)})
+    # A branch begins where the sketch first proves a beginning single, though it may fail to
+    # prove some of the later ones.
+    rows = running_sum(rows, "_single", [depth], ["conv_id"], "_singles")
+    rows = cut_lineage(rows.withColumns({"open": F.col("_singles") == 0, "below_open": F.col("_singles") <= F.col("_single")}).drop("_single", "_singles"))
     own_end = F.when(F.col("last"), F.sha2(F.col("conv_id").cast("string"), 256)).otherwise(NO_ENDS)
     next_turn = F.when(F.col("last"), 0).otherwise(1).cast("long")
     branches = rows.where("not below_open").select(

@@ -12,6 +12,7 @@ import re
 import numpy as np
 import pytest
 
+from buildlens.llm import prefix_trie
 from buildlens.llm.lexical_search import best_of_lists, search_documents
 from buildlens.llm.prefix_trie import build_prefix_trie
 from buildlens.llm.source_mix import mix_sources
@@ -108,6 +109,17 @@ def test_prefix_trie_matches_model(spark):
     assert len(found) == len(set(found)) and set(found) == _trie(conversations)
 
 
+def test_prefix_trie_where_the_sketch_proves_little(spark, monkeypatch):
+    cells = prefix_trie._cells
+    monkeypatch.setattr(prefix_trie, "_cells", lambda depth, digest, width: cells(depth, digest, 64))
+    rng = random.Random(8)
+    conversations = {c: [("user", str(rng.randrange(12))) for _ in range(rng.randrange(7))] for c in range(40)}
+    rows = [(c, i, r, t) for c, turns in conversations.items() for i, (r, t) in enumerate(turns)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    ids = spark.createDataFrame([(c,) for c in conversations], "conv_id long")
+    assert set(_trie_rows(build_prefix_trie(turns, ids))) == _trie(conversations)
+
+
 def test_prefix_trie_of_nothing_and_repeated_turns(spark):
     turns = spark.createDataFrame([(7, 1, "user", "a")] * 2, "conv_id long, turn long, role string, text string")
     assert set(_trie_rows(build_prefix_trie(turns))) == _trie({7: [("user", "a")] * 2})
