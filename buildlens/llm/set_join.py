@@ -69,13 +69,14 @@ def _may_reach(n: Column, i: Column, m: Column, j: Column) -> Column:
     return 7 * F.least(n - i, m - j) >= 3 * (n + m)
 
 
-def join_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
+def join_near_duplicates(docs: DataFrame, words: int = 5, places: int | None = PLACES) -> DataFrame:
     """Per document n_shingles and component_id, the smallest doc_id of its group.
 
     Documents link when the sets of their runs of `words` words (A-Z as a-z) have a Jaccard
     similarity of 0.75 or more; a group is all that links reach. A document without words
     is its own group. docs needs doc_id and text; other columns are ignored. Repeated rows
-    each get their row; texts that only rows without doc_id have link with nothing.
+    each get their row; texts that only rows without doc_id have link with nothing. places=None
+    lists every set by its whole prefix, at about four times the shuffled data.
     """
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words))
@@ -84,14 +85,14 @@ def join_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
         """The prefix of a set: what similar sets must share one of, rare shingles first."""
         known, often = frequent.value
         n = len(shingles)
-        places = n - (3 * n + 3) // 4 + 1
+        prefix = n - (3 * n + 3) // 4 + 1
         if len(known):
             at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
             count = np.where(known[at] == shingles, often[at], 0)
             shingles = shingles[np.argsort(count, kind="stable")]
             if np.count_nonzero(count) > FREQUENT_SHARE * n:
-                return shingles[:places]
-        return shingles[:min(places, PLACES)]
+                return shingles[:prefix]
+        return shingles[:min(prefix, places or prefix)]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,10 +108,9 @@ def join_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
         for batch in batches:
             for _, texts in in_groups(batch, chars=500_000):
                 sets = shingle_sets(texts, words)
-                # 32 of each hash's 64 bits tell the shingles of two documents apart.
                 yield pa.RecordBatch.from_arrays([
                     pa.array([set_id(s) for s in sets], pa.int64()),
-                    pa.array([np.unique(s.astype(np.uint32)).tobytes() for s in sets], pa.binary())], ["set_id", "shingles"])
+                    pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "shingles"])
 
     summary = cut_lineage(docs.mapInArrow(summarise, "doc_id long, set_id long, n long, first array<long>"))
     sets = summary.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("first").alias("first"))
@@ -132,7 +132,7 @@ def join_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
         import pandas as pd
 
         def one(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
             common = len(np.intersect1d(x, y, assume_unique=True))
             return 100 * common >= 75 * (len(x) + len(y) - common)
         return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=bool)
