@@ -21,7 +21,9 @@ from buildlens.llm.batches import in_groups
 
 COUNTS = ("doc_id long, n_bytes long, n_tokens long, over_limit boolean, fits_chars long, "
           "token_steps binary")
-MEMO_CHUNKS = 800_000
+# Chunks remembered per worker process, and the longest: text without spaces has long ones
+# that hardly repeat.
+MEMO_CHUNKS, LONGEST = 800_000, 64
 MEMO_PAIRS = 2_000_000
 
 # Unicode white space, as the tokenizer's \s has it.
@@ -163,7 +165,9 @@ class PrefixCounter:
         return b"".join(steps)
 
     def _keep(self, key: str, chunk: str) -> bytes:
-        self._memo[key] = found = b"".join(map(self.steps, CHUNK.findall(chunk)))
+        found = b"".join(map(self.steps, CHUNK.findall(chunk)))
+        if len(key) <= LONGEST:
+            self._memo[key] = found
         return found
 
     def text_steps(self, text: str) -> bytes:

@@ -20,8 +20,9 @@ import regex
 
 from buildlens.llm.prefix_tokens import byte_letters
 
-# Words remembered per worker process before the memo starts afresh: about 200 MB.
-MEMO_WORDS = 800_000
+# Words remembered per worker process before the memo starts afresh, and the bytes of the
+# longest: about 200 MB. Text without spaces has long words that hardly repeat.
+MEMO_WORDS, LONGEST = 800_000, 64
 # Printable ASCII and Latin letters: nothing here changes in Unicode normalisation, and
 # lower case is one character for each. Special tokens have a "<".
 PLAIN = regex.compile(r"[!-;=-~\u00a1-\u012f\u0134-\u0148\u014a-\u017e]+")
@@ -66,12 +67,17 @@ class WordCodes:
             memo.clear()
         # bytes.split() splits at ASCII white space only, which the tokenizer drops too;
         # other white space stays inside a word and is dropped by the tokenizer.
-        words = [(text or "").encode("utf-8", "replace").lower().split() for text in texts]
+        # Special tokens are found in the text as written, so words with their sign keep their case.
+        words = [(text or "").encode("utf-8", "replace") for text in texts]
+        words = [[w if b"<" in w else w.lower() for w in text.split()] if b"<" in text else text.lower().split() for text in words]
         codes = [list(map(memo.get, ws)) for ws in words]
         new = {w for ws, cs in zip(words, codes) if None in cs for w, c in zip(ws, cs) if c is None}
         if new:
             self._learn([w.decode("utf-8") for w in new])
             codes = [list(map(memo.get, ws)) if None in cs else cs for ws, cs in zip(words, codes)]
+            for word in new:
+                if len(word) > LONGEST:
+                    del memo[word]
         return [b"".join(cs) for cs in codes]
 
     def _learn(self, words: list[str]) -> None:
