@@ -21,40 +21,42 @@ from buildlens.llm.set_join import join_near_duplicates
 from buildlens.session import cut_lineage
 
 
-def keep_prose(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+def _whole(docs: DataFrame) -> DataFrame:
+    """doc_id, text, a key that is never null (doc_id may be null or stand for several texts),
+    and the whole row as `document`, whose columns so never meet those of an operator."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("document"))
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """docs with a key of each row that is never null: doc_id may be null or stand for several texts."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+def keep_prose(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
+    """Documents that pass the quality rules."""
+    return judge_quality(_whole(docs).select("text", "document")).where("kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest doc_id; a row
     without doc_id comes last. Of repeated rows one stays."""
-    rows = _with_row(docs)
-    groups = join_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").distinct().join(groups, "_row").groupBy("component_id").agg(F.min(place)["_row"].alias("_row"))
-    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    rows = _whole(docs)
+    groups = join_near_duplicates(rows.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
+    first = rows.select("key", "doc_id").distinct().join(groups, "key").groupBy("component_id").agg(F.min(place)["key"].alias("key"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents without passages of benchmark items."""
-    benchmark, rows = spark.read.parquet(f"{location}/benchmark.parquet"), _with_row(docs)
-    found = find_benchmark_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row")).distinct()
-    return rows.join(found, "_row", "left_anti").select(*docs.columns)
+    benchmark, rows = spark.read.parquet(f"{location}/benchmark.parquet"), _whole(docs)
+    found = find_benchmark_passages(rows.select(F.col("key").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("key")).distinct()
+    return rows.join(found, "key", "left_anti").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """All documents, with credentials replaced by a mark and n_chars counted anew."""
-    found = scan_secrets(docs, keep=docs.columns)
+    found = scan_secrets(_whole(docs), keep=["text", "document"])
     changed = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("masked") == F.col("text"), F.col("n_chars")).otherwise(F.length("masked")).cast(docs.schema["n_chars"].dataType)
-    return found.withColumns(changed).select(*docs.columns)
+        n_chars = F.col("document.n_chars")
+        changed["n_chars"] = F.when(F.col("masked") == F.col("text"), n_chars).otherwise(F.length("masked")).cast(docs.schema["n_chars"].dataType)
+    return found.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
