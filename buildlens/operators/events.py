@@ -1,5 +1,5 @@
 """Change events against build history: build reuse, re-run targets, result fan-out,
-supersession, head changes, stale updates and the status change feed."""
+head changes, stale updates and the status change feed."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buildlens.functions import running_last, running_max
-from buildlens.operators.graph import ancestors
-from buildlens.schemas import BUILD_FINISHED, BUILD_UNFINISHED, EFFECT_UNFINISHED
+from buildlens.schemas import BUILD_FINISHED, EFFECT_UNFINISHED
 
 # Longest name carried in a change-feed row.
 FEED_NAME_CHARS = 256
@@ -110,45 +109,6 @@ def commit_results(matches: DataFrame, builds: DataFrame, attrs: DataFrame, effe
                       F.coalesce("effects_failed", F.lit(0)).alias("effects_failed"))
 
 
-def _context(pr: Column, branch: Column) -> Column:
-    return F.when(pr.isNotNull(), F.concat(F.lit("pr:"), pr.cast("string"))).otherwise(
-        F.concat(F.lit("branch:"), branch))
-
-
-def superseded_builds(builds: DataFrame, closed_prs: DataFrame, commit_edges: DataFrame) -> DataFrame:
-    """Running builds labelled by what happened in their context (their PR, or their
-    branch when not a PR) afterwards: superseded when a newer build of the context has
-    another tree and its commit is not an ancestor of the running build's commit (an
-    ancestor is stale and ignored), or when the PR was closed; duplicate when the newer
-    build has the same tree; running otherwise. Ancestry uses the commit walk."""
-    b = builds.select(F.col("id").alias("build_id"), "project_id", "commit_sha", "tree_hash", "status",
-                      _context(F.col("pr_number"), F.col("branch")).alias("context"))
-    running = b.where(F.col("status").isin(BUILD_UNFINISHED))
-    newest = b.groupBy("project_id", "context").agg(
-        F.max_by(F.struct("build_id", "commit_sha", "tree_hash"), "build_id").alias("_n"))
-    closed = closed_prs.select("project_id", _context(F.col("pr_number"), F.lit(None)).alias("context"),
-                               F.lit(True).alias("_closed")).distinct()
-    newer = F.col("_n.build_id") > F.col("build_id")
-    r = running.join(newest, ["project_id", "context"], "left").join(closed, ["project_id", "context"], "left") \
-        .withColumn("_n_commit", F.col("_n.commit_sha"))
-    # Ancestry decides only for builds overtaken by another tree in an open context, so
-    # the walk starts from those commits alone.
-    same_tree = F.coalesce(F.col("_n.tree_hash") == F.col("tree_hash"), F.lit(False))
-    undecided = newer & ~same_tree & ~F.coalesce("_closed", F.lit(False))
-    starts = r.where(undecided).select("project_id", F.col("commit_sha").alias("start")).distinct()
-    anc = ancestors(starts, commit_edges).select(
-        "project_id", F.col("start").alias("commit_sha"), F.col("sha").alias("_n_commit"), F.lit(True).alias("_stale"))
-    r = r.join(anc, ["project_id", "commit_sha", "_n_commit"], "left")
-    label = (
-        F.when(F.coalesce("_closed", F.lit(False)), "superseded")
-        .when(newer & (F.col("_n.tree_hash") == F.col("tree_hash")), "duplicate")
-        .when(newer & ~F.coalesce("_stale", F.lit(False)), "superseded")
-        .otherwise("running")
-    )
-    return r.select("build_id", "project_id", "context", label.alias("label"),
-                    F.when(newer, F.col("_n.build_id")).alias("newer_build_id"))
-
-
 def head_changes(observations: DataFrame) -> DataFrame:
     """Each repository branch's first observed head and every later change; failed
     polls (null head) are ignored.

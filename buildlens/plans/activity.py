@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buildlens.operators import events, reports, repos
+from buildlens.operators import contexts, events, reports, repos
 from buildlens.operators.policy import admit_changes
 from buildlens.plans.defaults import DEFAULT_NOW
 from buildlens.session import cut_lineage
@@ -44,17 +44,17 @@ def commit_results(spark: SparkSession, location: str) -> DataFrame:
     return events.commit_results(matches, t.builds, t.build_attributes, t.build_effects)
 
 
-def closed_prs(spark: SparkSession, location: str) -> DataFrame:
-    """Closed PRs from the archived PR deliveries, with their project."""
-    t = read_tables(spark, location)
-    closed = d.pr_events(_decoded(spark, location)).where(F.col("kind") == "pr_closed")
-    return closed.join(t.projects.select(F.col("id").alias("project_id"), "forge", "forge_repo_id"),
-                       ["forge", "forge_repo_id"]).select("project_id", "pr_number")
+def shared_build_contexts(spark: SparkSession, location: str) -> DataFrame:
+    """Which pull requests and branches share each unfinished build, and whether one still
+    wants it."""
+    t, decoded = read_tables(spark, location), _decoded(spark, location)
+    changes = d.push_events(decoded).unionByName(d.pr_events(decoded), allowMissingColumns=True)
+    followed = contexts.follow_contexts(contexts.context_events(changes, t.projects, t.builds), t.commit_edges)
+    return contexts.shared_build_contexts(t.builds, followed)
 
 
 def superseded_builds(spark: SparkSession, location: str) -> DataFrame:
-    t = read_tables(spark, location)
-    return events.superseded_builds(t.builds, closed_prs(spark, location), t.commit_edges)
+    return contexts.superseded_builds(read_tables(spark, location).builds, shared_build_contexts(spark, location))
 
 
 def head_observations(spark: SparkSession, location: str) -> DataFrame:
