@@ -72,6 +72,10 @@ CHECK_RUNS = _struct(
     ("project_id", L), ("sha", S), ("name", S), ("attr", S), ("external_id", L), ("timestamp", D),
 )
 
+STATUS_UPDATES = _struct(
+    ("seq", L), ("sent_at", TS), ("kind", S), ("build_id", L), ("name", S), ("status", S), ("generation", L), ("warnings", L),
+)
+
 TABLES: dict[str, T.StructType] = {
     "projects": PROJECTS,
     "builds": BUILDS,
