@@ -102,7 +102,7 @@ def dedupe_backlog(work_queue: DataFrame) -> DataFrame:
         "id", F.coalesce(F.col("_first") < F.col("id"), F.lit(False)).alias("duplicate"))
 
 
-def _requests(work_queue: DataFrame, kind: str) -> DataFrame:
+def requests(work_queue: DataFrame, kind: str) -> DataFrame:
     return work_queue.where(F.col("kind") == kind).select(
         "id", F.get_json_object("payload", "$.build_id").try_cast("bigint").alias("build_id"),
         F.get_json_object("payload", "$.mode").alias("mode"),
@@ -114,7 +114,7 @@ def apply_cancellations(work_queue: DataFrame, builds: DataFrame, attrs: DataFra
                         now: Column) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Cancel the unfinished builds named by cancel requests (generation + 1, finished
     now) and their unfinished jobs; finished rows stay as they are."""
-    named = _requests(work_queue, "cancel").select("build_id").distinct()
+    named = requests(work_queue, "cancel").select("build_id").distinct()
     hit = builds.where(F.col("status").isin(BUILD_UNFINISHED)).join(
         named.withColumnRenamed("build_id", "id"), "id", "left_semi").select("id", F.lit(True).alias("_c"))
     new_builds = builds.join(hit, "id", "left").select(*[
@@ -145,10 +145,17 @@ def apply_restarts(work_queue: DataFrame, builds: DataFrame, attrs: DataFrame, e
     on unsupported systems are dropped and the build goes on building.
     Returns (changes (table_name, key, change), updated tables).
     """
+    asked = requests(work_queue, "restart").where("mode is not null").unionByName(
+        requests(work_queue, "rerun").withColumn("mode", F.when(F.col("attr").isNull(), "full").otherwise("job")))
+    return restart_builds(asked, builds, attrs, effects, failed_builds, systems)
+
+
+def restart_builds(asked: DataFrame, builds: DataFrame, attrs: DataFrame, effects: DataFrame,
+                   failed_builds: DataFrame, systems: list[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Restart builds as asked (build_id, mode, attr), in the modes of apply_restarts; mode job
+    re-runs the one named in attr. Builds that do not exist are left out."""
     modes = ("full", "failed", "effects", "resume", "job")
-    asked = _requests(work_queue, "restart").where("mode is not null").unionByName(
-        _requests(work_queue, "rerun").withColumn("mode", F.when(F.col("attr").isNull(), "full").otherwise("job"))
-    ).where(F.col("build_id").isNotNull())
+    asked = asked.join(builds.select(F.col("id").alias("build_id")), "build_id", "left_semi")
     latest = asked.groupBy("build_id").agg(*[F.bool_or(F.col("mode") == m).alias(f"_{m}") for m in modes])
     jobs = asked.where(F.col("mode") == "job").select("build_id", "attr").distinct().withColumn("_named", F.lit(True))
     full, failed, resume = F.col("_full"), F.col("_failed"), F.col("_resume")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buildlens.operators import logs
+from buildlens.operators import failures, logs
 from buildlens.plans._io import output_dir, write_result
 from buildlens.schemas import ATTR_FAILURES
 from buildlens.sources.tables import read_tables, spread
@@ -103,3 +103,9 @@ def log_archive_compaction(spark: SparkSession, location: str,
         summary.select(*logs.LOG_KEY, "truncated"), logs.LOG_KEY
     )
     return write_result(archived, "log_archive", output, partition_by=None)
+
+
+def failure_signatures(spark: SparkSession, location: str) -> DataFrame:
+    """What breaks jobs across all projects: failed jobs by their last error message."""
+    t = read_tables(spark, location)
+    return failures.failure_signatures(t.build_attributes, t.builds, _clean_lines(spark, location, ["failed"]))

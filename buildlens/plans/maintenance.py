@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buildlens.operators import check_runs
+from buildlens.operators import check_runs, deployments, reruns
 from buildlens.operators import maintenance as m
 from buildlens.plans._io import output_dir, write_result
 from buildlens.plans.defaults import DEFAULT_NOW, DEFAULT_SYSTEMS
-from buildlens.sources.tables import read_tables
+from buildlens.session import cut_lineage
+from buildlens.sources import deliveries as d
+from buildlens.sources.tables import read_tables, spread
 
 
 def _now(now: str):
@@ -110,3 +112,25 @@ def apply_effect_events(spark: SparkSession, location: str, events: DataFrame,
     path = output_dir(effects, "effect_events", output)
     builds.write.mode("overwrite").parquet(f"{path}/builds")
     return write_result(effects, "effect_events", f"{path}/effects")
+
+
+def apply_reruns(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Reset the builds and jobs that queued re-runs and re-run clicks on checks ask for;
+    writes the tables anew and returns what was reset."""
+    t = read_tables(spark, location)
+    clicks = d.rerun_events(cut_lineage(d.decode_deliveries(spread(t.deliveries))))
+    asked = cut_lineage(reruns.requested_reruns(t.work_queue, clicks, t.projects, t.builds, t.build_attributes, t.check_runs))
+    report, tables = reruns.apply_reruns(asked, t.builds, t.build_attributes, t.build_effects, t.failed_builds)
+    path = output_dir(report, "reruns", output)
+    _write_tables(tables, f"{path}/tables")
+    return write_result(report, "reruns", f"{path}/report")
+
+
+def start_effects(spark: SparkSession, location: str, now: str = DEFAULT_NOW, output: str | None = None) -> DataFrame:
+    """Start the deploy steps of the builds that may deploy; writes the builds, effects and
+    work queue anew and returns what becomes of each step."""
+    t = read_tables(spark, location)
+    report, tables = deployments.start_effects(t.builds, t.projects, t.discovered_effects, t.build_effects, t.work_queue, _now(now))
+    path = output_dir(report, "started_effects", output)
+    _write_tables(tables, f"{path}/tables")
+    return write_result(report, "started_effects", f"{path}/report")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buildlens.operators import schedules as s
 from buildlens.plans._io import output_dir, write_result
-from buildlens.plans.defaults import DEFAULT_NOW
+from buildlens.plans.defaults import DEFAULT_NOW, DEFAULT_WEEK_START
 from buildlens.sources.tables import read_tables
 
 
@@ -52,3 +52,10 @@ def replace_schedules(spark: SparkSession, location: str, discovered: DataFrame,
                       refreshed: DataFrame) -> DataFrame:
     """The schedule table after replacing the refreshed projects' sets."""
     return s.replace_schedules(read_tables(spark, location).scheduled_effects, discovered, refreshed)
+
+
+def schedule_reliability(spark: SparkSession, location: str, start: str = DEFAULT_WEEK_START,
+                         end: str = DEFAULT_NOW) -> DataFrame:
+    """Per schedule entry the runs expected in a span: missed, failed, and the latest run."""
+    runs = read_tables(spark, location).scheduled_effect_runs
+    return s.schedule_reliability(_resolved(spark, location), runs, F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))

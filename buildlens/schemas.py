@@ -72,6 +72,13 @@ CHECK_RUNS = _struct(
     ("project_id", L), ("sha", S), ("name", S), ("attr", S), ("external_id", L), ("timestamp", D),
 )
 
+SCHEDULED_EFFECT_RUNS = _struct(
+    ("id", L), ("project_id", L), ("schedule_name", S), ("effect", S), ("status", S), ("error", S),
+    ("started_at", TS), ("finished_at", TS),
+)
+
+DISCOVERED_EFFECTS = _struct(("build_id", L), ("seq", L), ("name", S))
+
 STATUS_UPDATES = _struct(
     ("seq", L), ("sent_at", TS), ("kind", S), ("build_id", L), ("name", S), ("status", S), ("generation", L), ("warnings", L),
 )
@@ -90,6 +97,8 @@ TABLES: dict[str, T.StructType] = {
     "commit_edges": COMMIT_EDGES,
     "store_paths": STORE_PATHS,
     "check_runs": CHECK_RUNS,
+    "scheduled_effect_runs": SCHEDULED_EFFECT_RUNS,
+    "discovered_effects": DISCOVERED_EFFECTS,
 }
 
 # Columns that must never be null, and the keys that must be unique, per stored table.

@@ -105,3 +105,23 @@ def test_due_window(spark):
     assert due("2026-06-05 02:33:10") == [1]
     assert due("2026-06-05 02:36:00") == []
     assert due("2026-06-05 02:29:00") == []
+def test_reliability_matches_a_look_at_every_minute(spark, data_dir):
+    start, end = dt.datetime(2026, 6, 24, 0, 7), dt.datetime(2026, 7, 1, 0, 2)
+    for folder in ("sf0.01", "odd"):
+        t = read_tables(spark, f"{data_dir}/{folder}")
+        got = s.schedule_reliability(s.resolve_schedules(t.scheduled_effects), t.scheduled_effect_runs,
+                                     F.lit(str(start)).cast("timestamp"), F.lit(str(end)).cast("timestamp")).collect()
+        runs = {}
+        for r in t.scheduled_effect_runs.collect():
+            runs.setdefault((r.project_id, r.schedule_name, r.effect), []).append((r.started_at, r.id, r.status))
+        entries = {(r.project_id, r.schedule_name, r.effect): r.when_spec for r in t.scheduled_effects.collect()}
+        assert len(got) == len(entries) > 0
+        minutes = [start + dt.timedelta(minutes=i) for i in range(int((end - start).total_seconds() // 60))]
+        for row in got:
+            key = (row.project_id, row.schedule_name, row.effect)
+            rule, own = model(key[1], entries[key]), sorted(runs.get(key, []))
+            due = [m for m in minutes if rule[0] and matches(rule, m)]
+            missed = [m for m in due if not any(m <= at < m + dt.timedelta(minutes=5) for at, _, _ in own)]
+            failed = sum(status == "failed" and start <= at < end for at, _, status in own)
+            latest = (own[-1][2], own[-1][0]) if own else (None, None)
+            assert tuple(row)[3:] == (len(due), len(missed), max(missed, default=None), failed, *latest), key

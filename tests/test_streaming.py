@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,7 +19,7 @@ from buildlens.sources.tables import read_tables
 from buildlens.streaming import jobs as live_jobs
 from buildlens.streaming import logs as live_logs
 from buildlens.streaming.deliveries import flag_redeliveries
-from buildlens.streaming.runner import file_stream, new_checkpoint, run_to_parquet, run_updates
+from buildlens.streaming.runner import file_stream, new_checkpoint, run_batches, run_to_parquet
 
 
 def _split(src: str, folder: str, parts: int) -> None:
@@ -70,15 +72,76 @@ def test_ingest_stream_equals_batch_with_late_lower_seq(spark, small, out_dir):
     step = ordered.num_rows // 3 + 1
     for i in range(3):
         pq.write_table(ordered.slice(i * step, step), f"{lines_dir}/part-{i}.parquet")
-    # No pair is recorded yet, so every first record becomes a new attribute.
+    # No job has an outcome yet, so every first record becomes a pending attribute.
     empty_attrs = spark.createDataFrame([], schemas.BUILD_ATTRIBUTES)
+    live_jobs.prepare_intake(spark, out_dir)
     stream = file_stream(spark, lines_dir, schemas.EVAL_LINES, max_files_per_trigger=1)
-    updates = run_updates(live_jobs.first_records(stream, empty_attrs), f"{out_dir}/updates")
-    got = live_jobs.current_records(updates)
+    run_batches(stream, live_jobs.settle_batch(empty_attrs, out_dir))
+    got = live_jobs.current_jobs(spark, out_dir)
     want = record_attributes(empty_attrs, parse_eval_lines(read_tables(spark, small).eval_lines))
     cols = ["build_id", "attr", "seq", "drv_path", "system", "status"]
     assert _rows(got, cols) == _rows(want, cols)
-    assert updates.select("batch_id").distinct().count() > 1
+    assert spark.read.parquet(f"{out_dir}/records").select("batch_id").distinct().count() > 1
+
+
+def _settled(records, outcomes):
+    """The rows that a graph search over all records at once gives."""
+    rows = {}
+    for attr, seq, drv, _ in sorted(records, key=lambda r: r[1]):
+        rows.setdefault(attr, (seq, drv))
+    needs = {}
+    for _, _, drv, needed in records:
+        needs.setdefault(drv, set()).update(needed)
+
+    def reached(drv):
+        seen, todo = set(), [drv]
+        while todo:
+            for dep in needs[todo.pop()] & needs.keys() - seen - {drv}:
+                seen.add(dep)
+                if dep not in outcomes:
+                    todo.append(dep)
+        return {outcomes[dep] for dep in seen if dep in outcomes}
+
+    def status(drv):
+        found = set() if drv in outcomes else reached(drv)
+        return "dependency_failed" if found & {"failed", "cached_failure"} else "cancelled" if found else "pending"
+
+    return sorted((attr, seq, drv, status(drv)) for attr, (seq, drv) in rows.items())
+
+
+def test_jobs_behind_failed_ones_settle_in_any_order_and_after_a_stop(spark, out_dir):
+    # Made-up jobs: random graphs with cycles, shared derivations and needs that never arrive.
+    rng = random.Random(1)
+    outcomes = {"d3": "failed", "d7": "cancelled", "d11": "cached_failure", "d20": "cancelled", "gone": "failed"}
+    records = [(f"a{i % 36}", i, f"d{i % 30}", [rng.choice([f"d{rng.randrange(30)}", "gone"]) for _ in range(rng.randrange(3))])
+               for i in range(40)]
+    attrs = spark.createDataFrame([(1, d, s) for d, s in outcomes.items()], "build_id long, drv_path string, status string")
+    arrivals = records + records[:10]
+    rng.shuffle(arrivals)
+    os.makedirs(f"{out_dir}/lines")
+
+    def deliver(name, rows):
+        lines = [{"build_id": 1, "seq": seq, "line": json.dumps({
+            "attr": attr, "attrPath": [attr], "drvPath": drv, "name": attr, "system": "s", "outputs": {}, "neededBuilds": needed})}
+            for attr, seq, drv, needed in rows]
+        pq.write_table(pa.Table.from_pylist(lines), f"{out_dir}/lines/{name}.parquet")
+
+    live_jobs.prepare_intake(spark, out_dir)
+    settle = live_jobs.settle_batch(attrs, out_dir)
+    stream = file_stream(spark, f"{out_dir}/lines", schemas.EVAL_LINES, max_files_per_trigger=1)
+    cols = ["attr", "seq", "drv_path", "status"]
+    deliver("0", arrivals[:20])
+    run_batches(stream, settle, f"{out_dir}/checkpoint")
+    assert _rows(live_jobs.current_jobs(spark, out_dir), cols) == _settled(arrivals[:20], outcomes)
+    deliver("1", arrivals[20:35])
+    deliver("2", arrivals[35:])
+    run_batches(stream, settle, f"{out_dir}/checkpoint")
+    want = _settled(records, outcomes)
+    assert {status for *_, status in want} == {"pending", "cancelled", "dependency_failed"}
+    assert _rows(live_jobs.current_jobs(spark, out_dir), cols) == want
+    # The last batch once more, as after a stop before it was recorded.
+    settle(spark.read.schema(schemas.EVAL_LINES).parquet(f"{out_dir}/lines/2.parquet"), 2)
+    assert _rows(live_jobs.current_jobs(spark, out_dir), cols) == want
 
 
 def test_streams_read_folders_and_take_up_new_files(spark, small, out_dir):
