@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buildlens.functions import running_last, running_sum
+from buildlens.schemas import ATTR_FAILURES
 
 HOUR = 3_600_000_000  # microseconds
 
@@ -59,3 +60,25 @@ def delivery_performance(builds: DataFrame, effects: DataFrame, effect: str = "d
         (failed / F.count(F.lit(1))).alias("failure_rate"),
         (F.median(F.when(passed, F.col("at") - F.col("created"))) / 1e6).alias("lead_secs"),
         (F.median(F.when(~passed, F.col("restored_at") - F.col("at"))) / 1e6).alias("restore_secs"))
+
+
+def machine_time_use(builds: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Per project and month, machine time that was useful, and time lost to jobs that failed,
+    were cancelled, or repeated a success.
+
+    A run repeats a success if the same job of the same source tree had already succeeded when
+    it started. The earliest success of each job and tree tells that, so runs are never paired
+    with each other. Each run counts once: cancelled before repeated before failed.
+    """
+    job = ["project_id", "tree_hash", "attr"]
+    of_build = builds.select(F.col("id").alias("build_id"), "project_id", "tree_hash", F.col("status").alias("build_status"))
+    runs = attrs.where(F.col("finished_at") > F.col("started_at")).select("build_id", "attr", "status", "started_at", "finished_at").join(of_build, "build_id")
+    passed = runs.where((F.col("status") == "succeeded") & F.col("tree_hash").isNotNull()).groupBy(*job).agg(F.min("finished_at").alias("passed_at"))
+    use = (F.when((F.col("status") == "cancelled") | (F.col("build_status") == "cancelled"), "cancelled")
+           .when(F.col("passed_at") <= F.col("started_at"), "repeated").when(F.col("status").isin(ATTR_FAILURES), "failed").otherwise("useful"))
+    timed = runs.join(passed, job, "left").select(
+        "project_id", F.trunc("started_at", "month").alias("month"), use.alias("use"),
+        (F.unix_micros("finished_at") - F.unix_micros("started_at")).alias("micros"))
+    return timed.groupBy("project_id", "month").agg(*[
+        (F.sum(F.when(F.col("use") == kind, F.col("micros")).otherwise(0)) / 1e6).alias(f"{kind}_secs")
+        for kind in ("useful", "failed", "repeated", "cancelled")])

@@ -92,3 +92,9 @@ def builder_load(spark: SparkSession, location: str) -> DataFrame:
 def delivery_performance(spark: SparkSession, location: str, effect: str = "deploy") -> DataFrame:
     t = read_tables(spark, location)
     return performance.delivery_performance(t.builds, t.build_effects, effect)
+
+
+def machine_time_use(spark: SparkSession, location: str) -> DataFrame:
+    """Machine time per project and month, by what became of the jobs it was spent on."""
+    t = read_tables(spark, location)
+    return performance.machine_time_use(t.builds, t.build_attributes)
