@@ -125,7 +125,11 @@ def join_near_duplicates(docs: DataFrame, words: int = 5, places: int | None = P
     # Whole sets of the documents that may have a partner.
     wanted = summary.join(listed.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     stored = cut_lineage(docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
-                         .mapInArrow(whole_sets, "set_id long, shingles binary").dropDuplicates(["set_id"]))
+                         .mapInArrow(whole_sets, "set_id long, shingles binary"))
+    # Only rows that repeat a doc_id can store a set twice. Sets are large, so the others stay
+    # where they are.
+    twice = cut_lineage(stored.groupBy("set_id").count().where("count > 1").select("set_id"))
+    stored = stored.join(twice, "set_id", "left_anti").unionByName(stored.join(twice, "set_id", "left_semi").dropDuplicates(["set_id"]))
 
     @F.pandas_udf("boolean")
     def similar(a, b):
