@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ from buildlens.sources.eval_lines import parse_eval_lines
 from buildlens.sources.tables import read_tables
 from buildlens.streaming import jobs as live_jobs
 from buildlens.streaming import logs as live_logs
-from buildlens.streaming.deliveries import flag_redeliveries
+from buildlens.streaming.deliveries import flag_redeliveries, unexpired
 from buildlens.streaming.runner import file_stream, new_checkpoint, run_batches, run_to_parquet
 
 
@@ -170,15 +171,34 @@ def test_chunks_out_of_order_lose_no_line(spark, out_dir):
     assert _rows(got, ["line_no", "line"]) == [(1, "a"), (2, "bc"), (3, "d"), (4, "early")]
 
 
+def _deliveries_by_file(spark, out_dir, rows):
+    """A stream over made-up deliveries (seq, time, guid) that takes up one in each batch."""
+    folder = f"{out_dir}/deliveries"
+    os.makedirs(folder)
+    for i, (seq, received, guid) in enumerate(rows):
+        moment = datetime.fromisoformat(received).replace(tzinfo=timezone.utc)
+        pq.write_table(pa.table({"seq": [seq], "received_at": pa.array([moment], pa.timestamp("us", "UTC")), "guid": [guid]}),
+                       f"{folder}/{i}.parquet")
+        os.utime(f"{folder}/{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    return file_stream(spark, folder, spark.read.parquet(folder).schema, max_files_per_trigger=1)
+
+
 def test_very_late_deliveries_keep_their_row(spark, out_dir):
     # Made-up deliveries: one received months before the newest arrives in a later batch.
-    folder = f"{out_dir}/deliveries"
-    for i, (seq, day) in enumerate([(1, "2026-06-01"), (2, "2026-06-02"), (3, "2026-01-01"), (4, "2026-01-01")]):
-        spark.sql(f"select {seq}L seq, timestamp'{day}' received_at, 'g' guid").write.parquet(f"{out_dir}/d{i}")
-        os.makedirs(folder, exist_ok=True)
-        name = next(f for f in os.listdir(f"{out_dir}/d{i}") if f.endswith(".parquet"))
-        os.link(f"{out_dir}/d{i}/{name}", f"{folder}/{i}.parquet")
-    schema = spark.read.parquet(folder).schema
-    flagged = flag_redeliveries(file_stream(spark, folder, schema, max_files_per_trigger=1))
-    got = run_to_parquet(flagged, f"{out_dir}/flags")
+    stream = _deliveries_by_file(spark, out_dir, [
+        (1, "2026-06-01", "g"), (2, "2026-06-02", "g"), (3, "2026-01-01", "g"), (4, "2026-01-01", "g")])
+    got = run_to_parquet(flag_redeliveries(stream), f"{out_dir}/flags")
     assert [r["seq"] for r in got.orderBy("seq").collect()] == [1, 2, 3, 4]
+
+
+def test_seen_guids_expire_after_horizon_and_lateness(spark, out_dir):
+    # One bucket, so that every made-up delivery moves the same state on.
+    stream = _deliveries_by_file(spark, out_dir, [
+        (1, "2026-06-01T00:00", "a"), (2, "2026-06-01T20:00", "a"), (3, "2026-06-02T21:00", "a"),
+        (4, "2026-06-02T22:00", "b"), (5, "2026-06-10T00:00", "c"), (6, "2026-06-02T23:00", "b"),
+        (7, "2026-06-09T01:00", "c"), (8, "2026-06-10T01:00", ""), (9, "2026-06-10T01:00", "")])
+    got = run_to_parquet(flag_redeliveries(stream, buckets=1), f"{out_dir}/flags")
+    # The second b comes a week late, when the first is forgotten.
+    assert {r["seq"] for r in got.collect() if r["duplicate"]} == {2, 7}
+    assert got.count() == 9
+    assert unexpired({"old": 0, "edge": 5, "new": 10}, 5) == {"edge": 5, "new": 10}
