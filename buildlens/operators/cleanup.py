@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buildlens.operators.graph import histories, needed_closure
+from buildlens.operators.graph import commits_between, needed_closure
 from buildlens.session import cut_lineage
 
 # Why a path is kept, strongest first.
@@ -38,8 +38,7 @@ def store_cleanup_plan(store_paths: DataFrame, attrs: DataFrame, latest: DataFra
 def regression_suspects(projects: DataFrame, builds: DataFrame, attrs: DataFrame, commit_edges: DataFrame) -> DataFrame:
     """For each job that now fails on its project's default branch, the commits between its last
     pass and its first failure after that: what the failing commit has in its history and the
-    passing one has not. Only the passing commits' histories are walked whole; the walk from a
-    failing commit ends where it meets them."""
+    passing one has not."""
     b = builds.where("pr_number is null").join(
         projects.select(F.col("id").alias("project_id"), F.col("default_branch").alias("branch")), ["project_id", "branch"]).select(
         F.col("id").alias("build_id"), "project_id", "number", "commit_sha")
@@ -53,11 +52,8 @@ def regression_suspects(projects: DataFrame, builds: DataFrame, attrs: DataFrame
     broken = cut_lineage(broken.select(
         "project_id", "attr", F.col("_good.build_id").alias("good_build_id"), F.col("_bad.build_id").alias("bad_build_id"),
         F.col("_good.commit_sha").alias("good"), F.col("_bad.commit_sha").alias("bad")).where("good != bad"))
-    pairs = broken.select("project_id", "good", "bad").distinct().withColumn("start", F.concat_ws(" ", "good", "bad"))
-    known = histories(pairs.select("project_id", F.col("good").alias("start"), F.col("good").alias("sha")), commit_edges)
-    known = cut_lineage(known.withColumnRenamed("start", "good").join(pairs, ["project_id", "good"]).select("project_id", "start", "sha"))
-    suspects = histories(pairs.select("project_id", "start", F.col("bad").alias("sha")), commit_edges, known)
-    rows = broken.withColumn("start", F.concat_ws(" ", "good", "bad")).join(suspects, ["project_id", "start"])
+    suspects = commits_between(broken.select("project_id", "good", "bad"), commit_edges)
+    rows = broken.join(suspects, ["project_id", "good", "bad"])
     built = builds.select("project_id", F.col("commit_sha").alias("sha"), F.lit(True).alias("built")).distinct()
     return rows.join(built, ["project_id", "sha"], "left").select(
         "project_id", "attr", "sha", "good_build_id", "bad_build_id", F.coalesce("built", F.lit(False)).alias("built"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buildlens.operators import contexts, events, reports, repos
+from buildlens.operators import contexts, events, pulls, releases, reports, repos
 from buildlens.operators.policy import admit_changes
+from buildlens.plans._io import output_dir, write_result
 from buildlens.plans.defaults import DEFAULT_NOW
 from buildlens.session import cut_lineage
 from buildlens.sources import deliveries as d
@@ -145,3 +146,19 @@ def failure_notices(spark: SparkSession, location: str, limit: int = reports.NOT
     t = read_tables(spark, location)
     notices, _ = reports.failure_notices(t.builds, t.build_attributes, limit)
     return notices
+
+
+def pull_request_impact(spark: SparkSession, location: str) -> DataFrame:
+    """What merging each pull request would break, fix, add or remove."""
+    t = read_tables(spark, location)
+    return pulls.pull_request_impact(t.builds, t.build_attributes)
+
+
+def release_status(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Which commit of each project is live per deploy step. The commits that still wait are
+    written too."""
+    t = read_tables(spark, location)
+    live = cut_lineage(releases.live_releases(t.build_effects, t.builds, t.projects))
+    path = output_dir(live, "releases", output)
+    waiting = write_result(releases.waiting_commits(live, t.commit_edges), "releases", f"{path}/waiting")
+    return write_result(releases.release_status(live, waiting), "releases", f"{path}/status")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buildlens.operators import failures, logs
+from buildlens.operators import failures, logs, outages
 from buildlens.plans._io import output_dir, write_result
 from buildlens.schemas import ATTR_FAILURES
 from buildlens.sources.tables import read_tables, spread
@@ -109,3 +109,13 @@ def failure_signatures(spark: SparkSession, location: str) -> DataFrame:
     """What breaks jobs across all projects: failed jobs by their last error message."""
     t = read_tables(spark, location)
     return failures.failure_signatures(t.build_attributes, t.builds, _clean_lines(spark, location, ["failed"]))
+
+
+def outage_report(spark: SparkSession, location: str, gap_seconds: int = 15 * 60, output: str | None = None) -> DataFrame:
+    """When infrastructure trouble hit several projects at once. The jobs that each outage
+    broke are written too, to run them again."""
+    t = read_tables(spark, location)
+    failed = logs.flag_transient(t.build_attributes, _clean_lines(spark, location, ["failed"]))
+    path = output_dir(failed, "outages", output)
+    jobs = write_result(outages.outage_jobs(failed, t.builds, gap_seconds), "outages", f"{path}/jobs")
+    return write_result(outages.outage_report(jobs), "outages", f"{path}/outages")
