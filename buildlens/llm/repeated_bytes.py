@@ -25,6 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buildlens.llm.hot_keys import join_counted
 from buildlens.session import cut_lineage
 
 TRIGGER = 128
@@ -106,7 +107,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
 
     parsed = docs.select("key", "text").mapInArrow(parse, "trigger long, phrase long, key long, place long")
     dictionary = parsed.groupBy("trigger").agg(F.count("*").alias("total")).where("total > 1")
-    repeated = cut_lineage(parsed.join(dictionary, "trigger").drop("trigger"))
+    repeated = cut_lineage(join_counted(parsed, dictionary, "trigger", "total").drop("trigger"))
     seen = repeated.groupBy("phrase").agg(F.count("*").alias("seen"), F.min(F.struct("key", "place")).alias("one"))
     # Places where all strings repeat, and those whose strings must be compared; of these an
     # odd number marks a phrase that is seen once, so that its strings are still in question.
