@@ -11,8 +11,8 @@ from buildlens.session import cut_lineage
 SHARE = 1000
 
 
-def join_counted(rows: DataFrame, single: DataFrame, key: str, count: str) -> DataFrame:
-    """Inner join of rows to `single`, which has one row per key and in `count` the number of
+def join_counted(rows: DataFrame, single: DataFrame, key: str, count: str, how: str = "inner") -> DataFrame:
+    """Inner or left join of rows to `single`, which has one row per key and in `count` the number of
     rows that have it.
 
     A key with more than one in SHARE of the counted rows is dealt into parts, and its single
@@ -26,4 +26,4 @@ def join_counted(rows: DataFrame, single: DataFrame, key: str, count: str) -> Da
     hot = F.broadcast(dealt.where("_parts > 1").select(key, "_parts"))
     part = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_parts"), F.lit(0))
     copies = dealt.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
-    return rows.join(hot, key, "left").withColumn("_part", part).drop("_parts").join(copies, [key, "_part"]).drop("_part")
+    return rows.join(hot, key, "left").withColumn("_part", part).drop("_parts").join(copies, [key, "_part"], how).drop("_part")

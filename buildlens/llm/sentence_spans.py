@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buildlens.llm.batches import in_groups
+from buildlens.llm.hot_keys import join_counted
 
 # A sentence ends with its mark and the white space after it, or with a line.
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?=\s|$)\s*|[.!?]+|\n\s*|$)")
@@ -90,9 +91,9 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
     found = docs.mapInArrow(spans, "doc_id long, key long, start int, length int, span long")
     place = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "key", "start")
-    first = (found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first != last").select("span", "first"))
-    again = found.join(first, "span").where(place != F.col("first")).groupBy("key").agg(
+    first = (found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
+             .where("first != last").select("span", "first", "n"))
+    again = join_counted(found, first, "span", "n").where(place != F.col("first")).groupBy("key").agg(
         F.collect_set(F.struct("start", "length")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

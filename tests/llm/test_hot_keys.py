@@ -16,6 +16,8 @@ def test_common_keys_join_like_others(spark):
     found = join_counted(rows, single, "key", "n")
     assert found.columns == ["key", "id", "n", "first"]
     assert sorted(map(tuple, found.collect())) == want and len(want) > 20_000
+    left = join_counted(rows, single, "key", "n", "left")
+    assert left.count() == 30_000 and sorted(map(tuple, left.where("n is not null").collect())) == want
 
 
 def test_parts_of_a_common_key_are_small(spark):
