@@ -108,11 +108,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     parsed = docs.select("key", "text").mapInArrow(parse, "trigger long, phrase long, key long, place long")
     dictionary = parsed.groupBy("trigger").agg(F.count("*").alias("total")).where("total > 1")
     repeated = cut_lineage(join_counted(parsed, dictionary, "trigger", "total").drop("trigger"))
-    seen = repeated.groupBy("phrase").agg(F.count("*").alias("seen"), F.min(F.struct("key", "place")).alias("one"))
+    seen = repeated.groupBy("phrase").agg(F.count("*").alias("seen"), F.min(F.struct("key", "place")).alias("one")).where("seen > 1")
+    known = join_counted(repeated, seen, "phrase", "seen", "left").withColumn("seen", F.coalesce("seen", F.lit(1)))
     # Places where all strings repeat, and those whose strings must be compared; of these an
     # odd number marks a phrase that is seen once, so that its strings are still in question.
-    first_seen = F.struct("key", "place") == F.col("one")
-    places = cut_lineage(repeated.join(seen, "phrase").groupBy("key").agg(
+    first_seen = F.col("one").isNull() | (F.struct("key", "place") == F.col("one"))
+    places = cut_lineage(known.groupBy("key").agg(
         F.collect_set(F.when(F.col("seen") > 1, F.col("place"))).alias("whole"),
         F.collect_set(F.when((F.col("total") > F.col("seen")) & first_seen, 2 * F.col("place") + (F.col("seen") == 1).cast("long"))).alias("edges")))
 
