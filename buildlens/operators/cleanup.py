@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buildlens.operators.graph import commits_between, needed_closure
+from buildlens.operators.commits import commits_between
+from buildlens.operators.graph import needed_closure
 from buildlens.session import cut_lineage
 
 # Why a path is kept, strongest first.

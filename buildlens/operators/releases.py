@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buildlens.operators.graph import commits_between
+from buildlens.operators.commits import commits_between
 from buildlens.session import cut_lineage
 
 

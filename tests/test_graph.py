@@ -156,3 +156,17 @@ def test_ancestors_on_deep_merged_history(spark):
                     todo.append(q)
         want |= {(p, s, q) for q in seen if q != s}
     assert got == want
+
+
+def test_histories_are_the_same_in_tasks_and_by_joins(spark):
+    import random
+
+    rng = random.Random(5)
+    # Made-up histories: forks and merges at random, and a loop as broken data may have.
+    edges = [(1, f"c{n}", f"c{max(0, n - rng.choice((1, 1, 1, 2, 9)))}") for n in range(1, 90) for _ in range(rng.choice((1, 1, 2)))]
+    edges += [(2, "x", "y"), (2, "y", "z"), (2, "z", "x"), (2, "w", "x"), (2, "y", "a")]
+    df = spark.createDataFrame(edges, "project_id long, sha string, parent_sha string")
+    starts = spark.createDataFrame([(1, "c89"), (1, "c50"), (2, "w"), (2, "z"), (2, "gone")], "project_id long, start string")
+    in_tasks, by_joins = (sorted(map(tuple, graph.ancestors(starts, df, task_edges=most).collect())) for most in (1000, 0))
+    assert in_tasks == by_joins
+    assert {s for p, start, s in in_tasks if start == "z"} == {"x", "y", "a"}
