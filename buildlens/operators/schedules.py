@@ -186,8 +186,9 @@ def schedule_reliability(resolved: DataFrame, runs: DataFrame, start: Column, en
 
     An expected minute is met by a run of the entry that starts in it or in the following
     minutes of the due window. So a run stands for the few minutes it could meet, and these
-    are looked up by entry and minute: no run is paired with all expected minutes of its
-    entry. failed counts the failed runs in the span; the latest run is that of all time.
+    are grouped with the expected ones by entry and minute: no run is paired with all expected
+    minutes of its entry, and no table of entries is held in memory. failed counts the failed
+    runs in the span; the latest run is that of all time.
     """
     key = ["project_id", "schedule_name", "effect"]
     entries = resolved.dropDuplicates(key)
@@ -196,18 +197,23 @@ def schedule_reliability(resolved: DataFrame, runs: DataFrame, start: Column, en
     minutes = F.flatten(F.transform(days, lambda day: F.transform(hours, lambda h: F.timestamp_seconds(
         F.unix_date(day).cast("long") * 86400 + h * 3600 + F.col("minute") * 60))))
     due = F.filter(minutes, lambda at: (at >= start) & (at < end) & _matches(at))
-    expected = entries.where(F.col("ok") & F.col("minute").between(0, 59)).select(*key, F.explode(due).alias("at"))
+    can_run = F.col("ok") & F.col("minute").between(0, 59) & F.concat("schedule_name", "effect").isNotNull() & F.col("project_id").isNotNull()
+    # An entry that expects nothing keeps one row, without a minute.
+    expected = entries.select(*key, F.explode_outer(F.when(can_run, due)).alias("at"), F.lit(True).alias("listed"), F.lit(False).alias("met"))
+    runs = runs.dropna(subset=key)
     started = F.date_trunc("minute", "started_at")
     meets = F.array(*[started - F.make_dt_interval(mins=F.lit(k)) for k in range(DUE_WINDOW_MINUTES)])
     near = (F.col("started_at") >= start) & (F.col("started_at") < end + F.make_dt_interval(mins=F.lit(DUE_WINDOW_MINUTES)))
-    met = runs.where(near).select(*key, F.explode(meets).alias("at")).distinct().withColumn("met", F.lit(True))
-    missed = F.col("met").isNull()
-    kept = expected.join(met, [*key, "at"], "left").groupBy(*key).agg(
-        F.count("*").alias("expected"), F.count_if(missed).alias("missed"), F.max(F.when(missed, F.col("at"))).alias("last_missed_at"))
+    met = runs.where(near).select(*key, F.explode(meets).alias("at"), F.lit(False).alias("listed"), F.lit(True).alias("met"))
+    minutes = expected.unionByName(met).groupBy(*key, "at").agg(F.max("listed").alias("listed"), F.max("met").alias("met")).where("listed")
+    missed = F.col("at").isNotNull() & ~F.col("met")
+    kept = minutes.groupBy(*key).agg(
+        F.count("at").alias("expected"), F.count_if(missed).alias("missed"), F.max(F.when(missed, F.col("at"))).alias("last_missed_at"))
     in_span = (F.col("started_at") >= start) & (F.col("started_at") < end)
     past = runs.groupBy(*key).agg(
         F.count_if((F.col("status") == "failed") & in_span).alias("failed"), F.max(F.struct("started_at", "id", "status")).alias("_latest"))
-    return entries.select(*key).join(kept, key, "left").join(past, key, "left").select(
-        *key, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("expected", "missed")], "last_missed_at",
-        F.coalesce("failed", F.lit(0)).alias("failed"), F.col("_latest.status").alias("latest_status"),
-        F.col("_latest.started_at").alias("latest_started_at"))
+    both = kept.withColumn("listed", F.lit(True)).unionByName(past, allowMissingColumns=True).groupBy(*key).agg(
+        *[F.max(c).alias(c) for c in ("listed", "expected", "missed", "last_missed_at", "failed", "_latest")])
+    return both.where("listed").select(
+        *key, "expected", "missed", "last_missed_at", F.coalesce("failed", F.lit(0)).alias("failed"),
+        F.col("_latest.status").alias("latest_status"), F.col("_latest.started_at").alias("latest_started_at"))

@@ -125,3 +125,12 @@ def test_reliability_matches_a_look_at_every_minute(spark, data_dir):
             failed = sum(status == "failed" and start <= at < end for at, _, status in own)
             latest = (own[-1][2], own[-1][0]) if own else (None, None)
             assert tuple(row)[3:] == (len(due), len(missed), max(missed, default=None), failed, *latest), key
+
+
+def test_reliability_holds_no_table_in_memory(spark, small, capsys):
+    t = read_tables(spark, small)
+    start, end = (F.lit(at).cast("timestamp") for at in ("2026-06-24", "2026-07-01"))
+    s.schedule_reliability(s.resolve_schedules(t.scheduled_effects), t.scheduled_effect_runs, start, end).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan or "SortAggregate" in plan
+    assert "Join" not in plan and "Broadcast" not in plan
