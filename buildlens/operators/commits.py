@@ -1,25 +1,26 @@
-"""Commit histories, kept as paths.
+"""Commit histories, and how two commits of a project relate.
 
-Every commit history is cut into paths on which each commit is a parent of the next. A commit
-has a place: its path, and how far up it stands there. Whoever reaches a commit reaches all of
-its path below, so a whole history is one number per path, not a row per commit, and whether a
-commit belongs to it is a comparison.
+Histories of bounded size are compared project by project inside tasks. Every commit carries one
+bit per start that reaches it, and hands its bits to its parents, so thousands of histories are
+followed in one pass over the commits.
+
+Larger histories are compared by joins, so no project has to fit into one task. They are cut
+into paths on which each commit is a parent of the next. A commit has a place: its path, and how
+far up it stands there. Whoever reaches a commit reaches all of its path below, so a whole history
+is one number per path, not a row per commit, and whether a commit belongs to it is a comparison.
 
 The paths follow the larger side of each fork, so a walk to the first commit changes its path
 about log2(commits) times, and once more per merge on its way.
-
-Histories of bounded size are walked project by project inside tasks. Larger ones are cut into
-paths and walked by joins over all their commits, so no project has to fit into one task.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict, deque
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ from buildlens.session import cut_lineage, cut_lineage_counting
 COMMIT = ["project_id", "sha"]
 # Path changes followed in one job.
 HOPS = 4
-# Largest history that one task walks: its edges, and its edges times the commits asked for.
-TASK_EDGES, TASK_STEPS = 200_000, 200_000_000
-WALKED = "project_id long, start string, sha string, path long, at long"
+# Largest history compared in one task: its edges, and its edges times the pairs asked for.
+TASK_EDGES, TASK_STEPS = 2_000_000, 10 ** 12
+# Pairs followed in one pass over a history, and rows returned at once.
+STARTS, TASK_ROWS = 2048, 100_000
 
 
 class CommitPaths(NamedTuple):
@@ -119,127 +121,190 @@ def reached_paths(starts: DataFrame, links: DataFrame) -> DataFrame:
         frontier = new.where("left = 0").drop("left")
 
 
-def _walk_project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of one project's commits (start is null), then what each start reaches (sha is
-    null). Rows without a parent name the starts."""
-    ids, parents, starts = {}, defaultdict(list), []
-    for batch in batches:
-        project = batch["project_id"][0]
-        for sha, parent in zip(batch["sha"].to_pylist(), batch["parent_sha"].to_pylist()):
-            if parent is None:
-                starts.append(sha)
+def _circles(first: list[int], parents: list[int]) -> list[int]:
+    """A number per commit, shared by commits that reach each other, as broken data may have it.
+    Whatever else a commit reaches has a smaller number. first: where each one's parents begin."""
+    circle, seen, count = [-1] * (len(first) - 1), [0] * (len(first) - 1), 0
+    at, visits, opened, tops = list(first), 0, [], []
+    for start in range(len(circle)):
+        walk = [] if seen[start] else [start]
+        while walk:
+            k = walk[-1]
+            if not seen[k]:
+                visits += 1
+                seen[k] = visits
+                opened.append(k)
+                tops.append(k)
+            if at[k] < first[k + 1]:
+                p = parents[at[k]]
+                at[k] += 1
+                if not seen[p]:
+                    walk.append(p)
+                while circle[p] < 0 < seen[p] < seen[tops[-1]]:
+                    tops.pop()
             else:
-                parents[ids.setdefault(sha, len(ids))].append(ids.setdefault(parent, len(ids)))
-    children, waits = defaultdict(list), [len(parents.get(n, ())) for n in range(len(ids))]
-    for child, found in parents.items():
-        for parent in found:
-            children[parent].append(child)
-    order, ready = [], deque(n for n, left in enumerate(waits) if not left)
-    while ready:
-        order.append(ready.popleft())
-        for child in children[order[-1]]:
-            waits[child] -= 1
-            if not waits[child]:
-                ready.append(child)
-    order += [n for n, left in enumerate(waits) if left]  # only where broken data loops
-    rank = {n: k for k, n in enumerate(order)}
-    below = {n: next((q for q in parents.get(n, ()) if rank[q] < rank[n]), None) for n in order}
-    size, above = [1] * len(ids), {}
-    for n in reversed(order):
-        q = below[n]
-        if q is not None:
-            size[q] += size[n]
-            if q not in above or size[n] > size[above[q]]:
-                above[q] = n
-    place = {}
-    for n in order:
-        q = below[n]
-        place[n] = (place[q][0], place[q][1] + 1) if q is not None and above[q] == n else (n, 0)
-    links = defaultdict(list)
-    for n in order:
-        path, at = place[n]
-        links[path] += [(at, *place[q]) for q in parents.get(n, ()) if place[q][0] != path or place[q][1] > at]
-    for found in links.values():
-        found.sort()
-
-    def rows(start: list, sha: list, places: list) -> pa.RecordBatch:
-        columns = [pa.array([project.as_py()] * len(places), pa.int64()), pa.array(start, pa.string()), pa.array(sha, pa.string())]
-        columns += [pa.array([p[k] for p in places], pa.int64()) for k in (0, 1)]
-        return pa.RecordBatch.from_arrays(columns, ["project_id", "start", "sha", "path", "at"])
-
-    yield rows([None] * len(ids), list(ids), [place[n] for n in ids.values()])
-    for start in starts:
-        top, todo = {}, [place[ids[start]]] if start in ids else []
-        while todo:
-            path, at = todo.pop()
-            known = top.get(path, -1)
-            if at > known:
-                top[path] = at
-                found = links.get(path, [])
-                todo += [to for _, *to in found[bisect_left(found, (known + 1,)):bisect_left(found, (at + 1,))]]
-        yield rows([start] * len(top), [None] * len(top), list(top.items()))
-
-
-def _walk_all(tips: DataFrame, commit_edges: DataFrame) -> DataFrame:
-    """The rows of _walk_project for histories of any size, by joins."""
+                walk.pop()
+                if tops[-1] == k:
+                    tops.pop()
+                    while circle[k] < 0:
+                        circle[opened.pop()] = count
+                    count += 1
+    return circle
+
+
+def _grouped(keys: np.ndarray, values: np.ndarray, n: int) -> tuple[list[int], list[int]]:
+    """The values by key, and where those of each key from 0 to n begin."""
+    return np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=n))]).tolist(), values[np.argsort(keys, kind="stable")].tolist()
+
+
+class _History:
+    """One project's commits as numbers, from rows as compare_histories deals them."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]) -> None:
+        rows = pa.Table.from_batches(batches)
+        both = pa.chunked_array([*rows["sha"].chunks, *rows["parent_sha"].chunks]).combine_chunks().dictionary_encode()
+        self.project, self.names = rows["project_id"][0].as_py(), both.dictionary
+        codes, asked = both.indices.fill_null(-1).to_numpy(), rows["asked"].to_numpy()
+        sha, parent = codes[:len(rows)], codes[len(rows):]
+        self.pairs = list(zip(parent[asked].tolist(), sha[asked].tolist()))
+        sha, parent = sha[~asked], parent[~asked]
+        self.circle = _circles(*_grouped(sha, parent, len(self.names)))
+        circle = np.array(self.circle)
+        self.size = int(circle.max()) + 1
+        self.member_first, self.members = _grouped(circle, np.arange(len(circle)), self.size)
+        links = np.unique(np.stack([circle[sha], circle[parent]]), axis=1)
+        links = links[:, links[0] != links[1]]
+        self.first, self.parents = _grouped(*links, self.size)
+
+    def reached(self, starts: dict[int, int]) -> Iterator[tuple[list[int], int]]:
+        """Every commit in the history of a start, with the bits of all starts that reach it.
+        Commits come newest first; those that reach each other come together."""
+        bits = [0] * self.size
+        for k, own in starts.items():
+            bits[self.circle[k]] |= own
+        for c in range(self.size - 1, -1, -1):
+            if own := bits[c]:
+                bits[c] = 0
+                for p in self.parents[self.first[c]:self.first[c + 1]]:
+                    bits[p] |= own
+                yield self.members[self.member_first[c]:self.member_first[c + 1]], own
+
+    def rows(self, found: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        columns = [self.names.take(pa.array([None if k < 0 else k for k in column], pa.int64())) for column in zip(*found)]
+        return pa.RecordBatch.from_arrays([pa.array([self.project] * len(found), pa.int64()), *columns], ["project_id", "good", "bad", "sha"])
+
+
+def _places(bits: int) -> Iterator[int]:
+    while bits:
+        last = bits & -bits
+        yield last.bit_length() - 1
+        bits ^= last
+
+
+def _list_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair the commits that bad reaches and good does not."""
+    history, found = _History(batches), []
+    for i in range(0, len(history.pairs), STARTS):
+        pairs, starts = history.pairs[i:i + STARTS], defaultdict(int)
+        for k, (good, bad) in enumerate(pairs):
+            starts[bad] |= 1 << k
+            if good >= 0:
+                starts[good] |= 1 << (k + STARTS)
+        for commits, bits in history.reached(starts):
+            for k in _places(bits & ~(bits >> STARTS) & ((1 << STARTS) - 1)):
+                found += [(*pairs[k], sha) for sha in commits]
+                if len(found) > TASK_ROWS:
+                    yield history.rows(found)
+                    found = []
+    if found:
+        yield history.rows(found)
+
+
+def _keep_ancestors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose good commit is in the history of the bad one (again as sha)."""
+    history, asked = _History(batches), defaultdict(list)
+    for good, bad in history.pairs:
+        asked[bad].append(good)
+    tips = list(asked)
+    for i in range(0, len(tips), 2 * STARTS):
+        some, wanted = tips[i:i + 2 * STARTS], defaultdict(int)
+        for k, bad in enumerate(some):
+            for good in asked[bad]:
+                wanted[good] |= 1 << k
+        reached = history.reached({bad: 1 << k for k, bad in enumerate(some)})
+        found = [(sha, some[k], sha) for commits, bits in reached for sha in commits if sha in wanted for k in _places(bits & wanted[sha])]
+        if found:
+            yield history.rows(found)
+
+
+def walk_histories(tips: DataFrame, commit_edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The places of all commits, and how far up each path the history of every tip
+    (project_id, sha) begins: (project_id, start, path, at)."""
     paths = commit_paths(commit_edges)
     tips = cut_lineage(tips.join(paths.places, COMMIT))
     start = F.struct("path", "at").alias("start")
     reach = reached_paths(tips.select(start, "path", "at"), paths.links)
     reach = tips.select("project_id", F.col("sha").alias("_sha"), start).join(reach, "start")
-    none = F.lit(None).cast("string")
-    return paths.places.select("project_id", none.alias("start"), "sha", "path", "at").unionByName(
-        reach.select("project_id", F.col("_sha").alias("start"), none.alias("sha"), "path", "at"))
-
-
-def walk_histories(tips: DataFrame, commit_edges: DataFrame, task_edges: int = TASK_EDGES,
-                   task_steps: int = TASK_STEPS) -> tuple[DataFrame, DataFrame]:
-    """The places of all commits in the projects of the tips (project_id, sha), and how far up each
-    path the history of every tip begins: (project_id, start, path, at)."""
-    edges = commit_edges.select(*COMMIT, "parent_sha").dropna().distinct()
-    tips = tips.select(*COMMIT).dropna().distinct()
-    rows = cut_lineage(edges.join(tips.select("project_id").distinct(), "project_id", "left_semi").unionByName(
-        tips.withColumn("parent_sha", F.lit(None).cast("string"))))
-    n_edges, n_tips = F.count("parent_sha"), F.count_if(F.col("parent_sha").isNull())
-    large, found = cut_lineage_counting(rows.groupBy("project_id").agg(n_edges.alias("edges"), n_tips.alias("tips")).where(
-        (F.col("edges") > task_edges) | (F.col("edges") * F.col("tips") > task_steps)).select("project_id"), F.lit(True))
+    return paths.places, cut_lineage(reach.select("project_id", F.col("_sha").alias("start"), "path", "at"))
+
+
+def _between_by_joins(pairs: DataFrame, commit_edges: DataFrame) -> DataFrame:
+    """The rows of _list_between for histories of any size."""
+    key = ["project_id", "good", "bad"]
+    places, reach = walk_histories(pairs.select("project_id", F.explode(F.array("good", "bad")).alias("sha")).dropna().distinct(), commit_edges)
+    top = pairs.join(reach.withColumnRenamed("start", "bad"), ["project_id", "bad"])
+    known = reach.select("project_id", F.col("start").alias("good"), "path", F.col("at").alias("_known"))
+    more = top.join(known, ["project_id", "good", "path"], "left").withColumn("_from", F.coalesce(F.col("_known") + 1, F.lit(0))).where("_from <= at")
+    found = more.select(*key, "path", F.explode(F.sequence("_from", "at")).alias("at")).join(places, ["project_id", "path", "at"])
+    unknown = pairs.join(places.select("project_id", F.col("sha").alias("bad")), ["project_id", "bad"], "left_anti")
+    return found.select(*key, "sha").unionByName(unknown.select(*key, F.col("bad").alias("sha")))
+
+
+def _ancestors_by_joins(pairs: DataFrame, commit_edges: DataFrame) -> DataFrame:
+    """The rows of _keep_ancestors for histories of any size."""
+    places, reach = walk_histories(pairs.select("project_id", F.col("bad").alias("sha")).distinct(), commit_edges)
+    asked = pairs.join(places.withColumnRenamed("sha", "good"), ["project_id", "good"])
+    reach = reach.select("project_id", F.col("start").alias("bad"), "path", F.col("at").alias("_top"))
+    return asked.join(reach, ["project_id", "bad", "path"]).where("at <= _top").select("project_id", "good", "bad", F.col("good").alias("sha"))
+
+
+def compare_histories(pairs: DataFrame, commit_edges: DataFrame, in_task: Callable, by_joins: Callable,
+                      task_edges: int = TASK_EDGES, task_steps: int = TASK_STEPS) -> DataFrame:
+    """What in_task finds for the pairs (project_id, good, bad) of each project, or by_joins where
+    its history is too large for one task."""
+    edges = commit_edges.select(*COMMIT, "parent_sha").dropna().where("sha != parent_sha").distinct().withColumn("asked", F.lit(False))
+    pairs = pairs.select("project_id", F.col("bad").alias("sha"), F.col("good").alias("parent_sha"), F.lit(True).alias("asked")).dropna(subset=COMMIT).distinct()
+    rows = cut_lineage(edges.join(pairs.select("project_id").distinct(), "project_id", "left_semi").unionByName(pairs))
+    n_edges, n_pairs = F.count_if(~F.col("asked")), F.count_if("asked")
+    large, found = cut_lineage_counting(rows.groupBy("project_id").agg(n_edges.alias("edges"), n_pairs.alias("pairs")).where(
+        (F.col("edges") > task_edges) | (F.col("edges") * F.col("pairs") > task_steps)).select("project_id"), F.lit(True))
     small = rows.join(large, "project_id", "left_anti") if found else rows
-    walked = small.groupBy("project_id").applyInArrow(_walk_project, WALKED)
+    answers = small.groupBy("project_id").applyInArrow(in_task, "project_id long, good string, bad string, sha string")
     if found:
         rest = rows.join(large, "project_id", "left_semi")
-        walked = walked.unionByName(_walk_all(rest.where("parent_sha is null").select(*COMMIT), rest.where("parent_sha is not null")))
-    walked = cut_lineage(walked)
-    return walked.where("start is null").drop("start"), walked.where("start is not null").drop("sha")
+        asked = cut_lineage(rest.where("asked").select("project_id", F.col("parent_sha").alias("good"), F.col("sha").alias("bad")))
+        answers = answers.unionByName(by_joins(asked, rest.where("not asked")))
+    return cut_lineage(answers)
 
 
 def ancestors(starts: DataFrame, commit_edges: DataFrame, **limits: int) -> DataFrame:
     """All proper ancestors of each start commit: (project_id, start, sha) rows."""
-    places, reach = walk_histories(starts.withColumnRenamed("start", "sha"), commit_edges, **limits)
-    rows = reach.select("project_id", "start", "path", F.explode(F.sequence(F.lit(0).cast("long"), "at")).alias("at"))
-    return rows.join(places, ["project_id", "path", "at"]).where("sha != start").select("project_id", "start", "sha")
+    pairs = starts.select("project_id", F.lit(None).cast("string").alias("good"), F.col("start").alias("bad"))
+    rows = compare_histories(pairs, commit_edges, _list_between, _between_by_joins, **limits)
+    return rows.where("sha != bad").select("project_id", F.col("bad").alias("start"), "sha")
 
 
-def are_ancestors(pairs: DataFrame, commit_edges: DataFrame) -> DataFrame:
+def are_ancestors(pairs: DataFrame, commit_edges: DataFrame, **limits: int) -> DataFrame:
     """The pairs (project_id, commit_sha, of) where commit_sha is a proper ancestor of `of`."""
-    pairs = cut_lineage(pairs.select("project_id", "commit_sha", "of").where("commit_sha != of").distinct())
-    places, reach = walk_histories(pairs.select("project_id", F.col("of").alias("sha")), commit_edges)
-    asked = pairs.join(places.withColumnRenamed("sha", "commit_sha"), ["project_id", "commit_sha"])
-    reach = reach.select("project_id", F.col("start").alias("of"), "path", F.col("at").alias("_top"))
-    return asked.join(reach, ["project_id", "of", "path"]).where("at <= _top").select("project_id", "commit_sha", "of")
+    pairs = pairs.where("commit_sha != of").select("project_id", F.col("commit_sha").alias("good"), F.col("of").alias("bad"))
+    rows = compare_histories(pairs, commit_edges, _keep_ancestors, _ancestors_by_joins, **limits)
+    return rows.select("project_id", F.col("good").alias("commit_sha"), F.col("bad").alias("of"))
 
 
-def commits_between(pairs: DataFrame, commit_edges: DataFrame) -> DataFrame:
+def commits_between(pairs: DataFrame, commit_edges: DataFrame, **limits: int) -> DataFrame:
     """For pairs (project_id, good, bad) of different commits, the commits (sha) that bad has in
     its history, itself included, and good has not. Only these are listed one by one."""
-    key = ["project_id", "good", "bad"]
-    pairs = cut_lineage(pairs.select(*key).distinct())
-    places, reach = walk_histories(pairs.select("project_id", F.explode(F.array("good", "bad")).alias("sha")), commit_edges)
-    top = pairs.join(reach.withColumnRenamed("start", "bad"), ["project_id", "bad"])
-    known = pairs.join(reach.select("project_id", F.col("start").alias("good"), "path", F.col("at").alias("_known")), ["project_id", "good"])
-    more = top.join(known, [*key, "path"], "left").withColumn("_from", F.coalesce(F.col("_known") + 1, F.lit(0))).where("_from <= at")
-    found = more.select(*key, "path", F.explode(F.sequence("_from", "at")).alias("at")).join(places, ["project_id", "path", "at"])
-    unknown = pairs.join(places.select("project_id", F.col("sha").alias("bad")), ["project_id", "bad"], "left_anti")
-    return found.select(*key, "sha").unionByName(unknown.select(*key, F.col("bad").alias("sha")))
+    return compare_histories(pairs, commit_edges, _list_between, _between_by_joins, **limits)
 
 
 def commit_ancestry(builds: DataFrame, commit_edges: DataFrame) -> DataFrame:

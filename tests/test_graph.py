@@ -170,3 +170,29 @@ def test_histories_are_the_same_in_tasks_and_by_joins(spark):
     in_tasks, by_joins = (sorted(map(tuple, graph.ancestors(starts, df, task_edges=most).collect())) for most in (1000, 0))
     assert in_tasks == by_joins
     assert {s for p, start, s in in_tasks if start == "z"} == {"x", "y", "a"}
+
+
+def test_many_pairs_of_commits_are_compared_in_one_pass(spark):
+    """A long history with more pairs than one pass follows: in tasks, by joins and by a plain walk."""
+    import random
+
+    from buildlens.operators import commits
+
+    rng = random.Random(8)
+    # Made-up history: forks and merges at random.
+    up = {n: {max(0, n - rng.choice((1, 1, 2, 30))) for _ in range(rng.choice((1, 1, 1, 2)))} for n in range(1, 400)}
+    history = {0: {0}}
+    for n in range(1, 400):
+        history[n] = {n}.union(*(history[p] for p in up[n]))
+    edges = spark.createDataFrame([(1, f"c{n}", f"c{p}") for n in up for p in up[n]], "project_id long, sha string, parent_sha string")
+    asked = sorted({(rng.randrange(400), rng.randrange(400)) for _ in range(2 * commits.STARTS + 500)})
+    asked = [(a, b) for a, b in asked if a != b]
+    assert len(asked) > commits.STARTS
+    pairs = spark.createDataFrame([(1, f"c{a}", f"c{b}") for a, b in asked], "project_id long, good string, bad string")
+    above = {(f"c{a}", f"c{b}") for a, b in asked if a in history[b]}
+    between = {(f"c{a}", f"c{b}", f"c{n}") for a, b in asked for n in history[b] - history[a]}
+    for limits in ({}, {"task_edges": 0}):
+        found = commits.are_ancestors(pairs.toDF("project_id", "commit_sha", "of"), edges, **limits)
+        assert sorted((r.commit_sha, r.of) for r in found.collect()) == sorted(above)
+        found = commits.commits_between(pairs, edges, **limits)
+        assert sorted((r.good, r.bad, r.sha) for r in found.collect()) == sorted(between)
