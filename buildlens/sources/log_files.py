@@ -15,6 +15,10 @@ bytes that are not UTF-8 become U+FFFD.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +29,22 @@ _EFFECT = r"/([0-9]+)/effects/([^/]+)\.zst$"
 _ATTRIBUTE = r"/([0-9]+)/([^/]+)\.zst$"
 
 
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each line's number in its file, for whole files that come one after the other."""
+    path, last = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        files = batch.column(0).dictionary_encode()
+        begins = np.diff(files.indices.to_numpy(), prepend=-1) != 0
+        row = np.arange(batch.num_rows)
+        number = row - np.maximum.accumulate(np.where(begins, row, 0)) + 1
+        if batch.column(0)[0].as_py() == path:
+            number[np.cumsum(begins) == 1] += last
+        path, last = batch.column(0)[-1].as_py(), int(number[-1])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(number, pa.int64())], ["_path", "line", "line_no"])
+
+
 def read_log_files(spark: SparkSession, root: str) -> DataFrame:
     """Numbered lines of every log file under root (the logs folder).
 
@@ -32,10 +52,8 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
     effect name; run_id is set for scheduled runs only. Files outside the layout are
     ignored. Line numbers start at 1 per file; a final line without LF counts.
 
-    Each file is one input split and its rows arrive in file order, so a row's
-    position in its task gives its place in the file; the first position of each
-    file comes from a grouped minimum (one row per file) joined back. The file scan
-    is deterministic, so a lost task reproduces the same positions.
+    Each file is read by one task, in file order, so lines are counted as they pass:
+    no line is shuffled or sorted, and a task holds one batch of them at a time.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -45,12 +63,8 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
     )
     # file_path is a URI: undo its escaping once to get the file name as stored.
     path = F.url_decode(F.col("_metadata.file_path"))
-    rows = raw.select(
-        path.alias("_path"), F.monotonically_increasing_id().alias("_pos"),
-        F.make_valid_utf8(F.col("value")).alias("line"),
-    )
-    first = rows.groupBy("_path").agg(F.min("_pos").alias("_first"))
-    numbered = rows.join(first, "_path").withColumn("line_no", F.col("_pos") - F.col("_first") + 1)
+    rows = raw.select(path.alias("_path"), F.make_valid_utf8(F.col("value")).alias("line"))
+    numbered = rows.mapInArrow(_number_lines, "_path string, line string, line_no long")
 
     def part(pattern: str, idx: int):
         return F.regexp_extract("_path", pattern, idx)

@@ -68,3 +68,13 @@ def test_long_log_keeps_order(spark, out_dir):
     assert len(got) == 20002
     assert all(got[("big", i + 1)] == f"line {i}" for i in range(20000))
     assert got[("small", 2)] == "b"
+
+
+def test_lines_are_counted_over_batches():
+    """A file's count goes on in the next batch, and starts anew with the next file."""
+    import pyarrow as pa
+
+    from buildlens.sources.log_files import _number_lines
+
+    batches = [pa.RecordBatch.from_pydict({"_path": list(paths), "line": list(paths)}) for paths in ("aab", "bb", "", "bcc", "c")]
+    assert [n for batch in _number_lines(iter(batches)) for n in batch["line_no"].to_pylist()] == [1, 2, 1, 2, 3, 4, 1, 2, 3]
