@@ -124,12 +124,17 @@ def failure_notices(builds: DataFrame, attrs: DataFrame, limit: int = NOTICE_LIM
     bad = ATTR_FAILURES + ["cancelled"]
     steps = attrs.select("build_id", "attr", F.col("status").isin(bad).alias("_bad")).join(
         builds.select(F.col("id").alias("build_id"), "commit_sha"), "build_id"
-    ).groupBy("commit_sha", "build_id", "attr").agg(F.bool_or("_bad").alias("_bad"))
-    if known is not None:
-        initial = known.select("commit_sha", "attr").distinct().withColumn("_init", F.lit(True))
+    )
+    # Jobs of a revision that never failed there give no notice: only the others are replayed.
+    told = steps.where("_bad").select("commit_sha", "attr")
+    initial = None if known is None else known.select("commit_sha", "attr").distinct().withColumn("_init", F.lit(True))
+    if initial is not None:
+        told = told.unionByName(initial.drop("_init"))
+    steps = steps.join(told.distinct(), ["commit_sha", "attr"], "left_semi").groupBy("commit_sha", "build_id", "attr").agg(
+        F.bool_or("_bad").alias("_bad"))
+    if initial is not None:
         steps = steps.join(initial, ["commit_sha", "attr"], "left")
     else:
-        initial = None
         steps = steps.withColumn("_init", F.lit(None).cast("boolean"))
     # _run: passes so far, this step included; failures after r passes form run r.
     steps = running_sum(
