@@ -74,7 +74,8 @@ def settle_batch(attrs: DataFrame, path: str) -> Callable[[DataFrame, int], None
             rows.write.mode("overwrite").parquet(folder)
             return _stored(spark, path, name, batch_id).unionByName(spark.read.schema(TABLES[name]).parquet(folder))
 
-        parsed = cut_lineage(parse_records(lines).where(F.col("kind").isin("job", "error")))
+        parsed = cut_lineage(parse_records(lines).where(F.col("kind").isin("job", "error")).select(
+            *DERIVATION, "attr", "seq", "system", "needed"))
         records = store("records", parsed.select("build_id", "attr", "seq", "drv_path", "system").distinct())
         needed = parsed.select(*DERIVATION, F.explode("needed").alias("needed")).where("needed != drv_path").distinct()
         links = store("links", needed)
