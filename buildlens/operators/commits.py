@@ -16,7 +16,7 @@ about log2(commits) times, and once more per merge on its way.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -157,7 +157,7 @@ def _grouped(keys: np.ndarray, values: np.ndarray, n: int) -> tuple[list[int], l
     return np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=n))]).tolist(), values[np.argsort(keys, kind="stable")].tolist()
 
 
-class _History:
+class History:
     """One project's commits as numbers, from rows as compare_histories deals them."""
 
     def __init__(self, batches: Iterator[pa.RecordBatch]) -> None:
@@ -189,6 +189,20 @@ class _History:
                     bits[p] |= own
                 yield self.members[self.member_first[c]:self.member_first[c + 1]], own
 
+    def descent(self, commits: Iterable[int]) -> Callable[[int, int], bool]:
+        """A test for any two of the commits: does the history of the second hold the first?"""
+        place = {k: i for i, k in enumerate(dict.fromkeys(commits))}
+        tips, below = list(place), []
+        for i in range(0, len(tips), 2 * STARTS):
+            reached = self.reached({tip: 1 << k for k, tip in enumerate(tips[i:i + 2 * STARTS])})
+            below.append({sha: bits for some, bits in reached for sha in some if sha in place})
+
+        def holds(sha: int, tip: int) -> bool:
+            part, k = divmod(place[tip], 2 * STARTS)
+            return bool(below[part].get(sha, 0) >> k & 1)
+
+        return holds
+
     def rows(self, found: list[tuple[int, int, int]]) -> pa.RecordBatch:
         columns = [self.names.take(pa.array([None if k < 0 else k for k in column], pa.int64())) for column in zip(*found)]
         return pa.RecordBatch.from_arrays([pa.array([self.project] * len(found), pa.int64()), *columns], ["project_id", "good", "bad", "sha"])
@@ -203,7 +217,7 @@ def _places(bits: int) -> Iterator[int]:
 
 def _list_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each pair the commits that bad reaches and good does not."""
-    history, found = _History(batches), []
+    history, found = History(batches), []
     for i in range(0, len(history.pairs), STARTS):
         pairs, starts = history.pairs[i:i + STARTS], defaultdict(int)
         for k, (good, bad) in enumerate(pairs):
@@ -222,7 +236,7 @@ def _list_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _keep_ancestors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose good commit is in the history of the bad one (again as sha)."""
-    history, asked = _History(batches), defaultdict(list)
+    history, asked = History(batches), defaultdict(list)
     for good, bad in history.pairs:
         asked[bad].append(good)
     tips = list(asked)

@@ -10,13 +10,13 @@ CHANGES = "seq long, kind string, forge string, forge_repo_id string, branch str
 BUILDS = "id long, project_id long, commit_sha string, tree_hash string, status string"
 
 
-def _contexts(spark, changes, builds, edges):
+def _contexts(spark, changes, builds, edges, **limits):
     projects = spark.createDataFrame([(1, "github", "10"), (2, "github", "10")], "id long, forge string, forge_repo_id string")
     rows = [(seq, kind, "github", "10", branch, sha, pr) for seq, kind, branch, sha, pr in changes]
     built = spark.createDataFrame(builds, BUILDS)
     events = contexts.context_events(spark.createDataFrame(rows, CHANGES), projects, built)
     graph = spark.createDataFrame([(1, a, b) for a, b in edges], "project_id long, sha string, parent_sha string")
-    return built, contexts.shared_build_contexts(built, contexts.follow_contexts(events, graph))
+    return built, contexts.shared_build_contexts(built, contexts.follow_contexts(events, graph, **limits))
 
 
 def test_shared_builds_live_until_no_context_wants_them(spark):
@@ -64,5 +64,26 @@ def test_random_changes_match_a_sequential_model(spark):
             ever.add((pr, tree[sha]))
     state = lambda pr, t: "closed" if not follows[pr] else "current" if tree[follows[pr]] == t else "moved_on"
     want = {(b, f"pr/{pr}", state(pr, t)) for b, _, _, t, _ in builds for pr, u in ever if t == u}
-    _, found = _contexts(spark, changes, builds, [(f"c{a}", f"c{b}") for a, ps in parents.items() for b in ps])
-    assert {(r["build_id"], r["context"], r["state"]) for r in found.collect()} == want
+    edges = [(f"c{a}", f"c{b}") for a, ps in parents.items() for b in ps]
+    for limits in ({}, {"context_events": 100}, {"context_events": 10}):  # all at once, some at a time, by joins
+        _, found = _contexts(spark, changes, builds, edges, **limits)
+        assert {(r["build_id"], r["context"], r["state"]) for r in found.collect()} == want
+
+
+def test_late_changes_in_their_old_order_take_no_more_jobs(spark):
+    # Made-up pushes: the newest commit first, then its whole history in order, as after an outage.
+    def follow(n, **limits):
+        events = [(1, "branch/main", 0, "change", f"c{n}", f"t{n}")] + [(1, "branch/main", i, "change", f"c{i}", f"t{i}") for i in range(1, n)]
+        edges = spark.createDataFrame([(1, f"c{i}", f"c{i - 1}") for i in range(1, n + 1)], "project_id long, sha string, parent_sha string")
+        spark.sparkContext.setJobGroup(group := f"late-{n}-{len(limits)}", "")
+        found = contexts.follow_contexts(spark.createDataFrame(
+            events, "project_id long, context string, seq long, kind string, commit_sha string, tree_hash string"), edges, **limits)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        return [tuple(r) for r in found.collect()], jobs
+
+    rows, few = follow(3)
+    assert rows == [(1, "branch/main", 0, "change", "c3", "t3")]
+    many_rows, many = follow(12)
+    assert many_rows == [(1, "branch/main", 0, "change", "c12", "t12")]
+    assert 0 < many <= few
+    assert follow(3, context_events=2)[0] == rows
