@@ -98,8 +98,9 @@ def log_archive_compaction(spark: SparkSession, location: str,
         *logs.LOG_KEY, F.col("line_no").alias("seq"),
         F.encode(F.concat("line", F.lit("\n")), "UTF-8").alias("data"),
     )
-    summary, compacted = logs.cap_log_archive(as_chunks, limit)
-    archived = logs.clean_log_lines(logs.assemble_log_lines(compacted)).join(
+    # Each rendered line has a number of its own, so no chunk repeats.
+    summary, compacted = logs.cap_log_archive(as_chunks, limit, repeats=False)
+    archived = logs.clean_log_lines(logs.assemble_log_lines(compacted, repeats=False)).join(
         summary.select(*logs.LOG_KEY, "truncated"), logs.LOG_KEY
     )
     return write_result(archived, "log_archive", output, partition_by=None)
