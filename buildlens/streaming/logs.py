@@ -26,6 +26,9 @@ from buildlens.operators.logs import is_kept_warning, normalize_warning
 RAW_LINE_SCHEMA = "build_id long, attr string, line_no long, raw binary"
 LINE_STATE_SCHEMA = ("first_seq long, last_seq long, next_line long, pending binary, "
                      "waiting_seqs array<long>, waiting_data array<binary>")
+# Lines leave the keyed step in frames of about this many. A frame costs as much time as hundreds
+# of lines, so not every chunk gets its own; a long log gets several, so as not to gather in memory.
+FRAME_LINES = 1000
 
 
 def _split_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -35,33 +38,38 @@ def _split_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         first, last, next_line, pending, seqs, data = state.get
         pending, waiting = bytes(pending), dict(zip(seqs, map(bytes, data)))
 
-    def numbered(pieces: list[bytes]) -> pd.DataFrame:
-        nonlocal next_line
-        start, next_line = next_line, next_line + len(pieces)
-        return pd.DataFrame({"build_id": [build_id] * len(pieces), "attr": [attr] * len(pieces),
-                             "line_no": range(start, next_line), "raw": pieces})
+    lines: list[bytes] = []
+
+    def numbered() -> pd.DataFrame:
+        nonlocal lines, next_line
+        found, start, lines, next_line = lines, next_line, [], next_line + len(lines)
+        return pd.DataFrame({"build_id": build_id, "attr": attr, "line_no": range(start, next_line), "raw": found})
 
     finished = False
     for batch in batches:
-        for seq, data, end in zip(batch["seq"].tolist(), batch["data"].tolist(), batch["end"].tolist()):
-            if end:
+        for seq, data in zip(batch["seq"].tolist(), batch["data"].tolist()):
+            if data is None:
                 finished = True
             elif first is None or not first <= seq <= last:
                 waiting.setdefault(seq, bytes(data))
     for seq in sorted(waiting):
         if first is not None and seq < first:
             late = waiting.pop(seq).split(b"\n")
-            yield numbered(late[:-1] if late[-1] == b"" else late)
+            lines += late[:-1] if late[-1] == b"" else late
             first = seq if seq == first - 1 else first
         elif first is None or seq == last + 1 or finished:
             first, last = seq if first is None else first, seq
             *pieces, pending = (pending + waiting.pop(seq)).split(b"\n")
-            yield numbered(pieces)
+            lines += pieces
         else:
             break
+        if len(lines) >= FRAME_LINES:
+            yield numbered()
     if finished and pending:
-        yield numbered([pending])
+        lines.append(pending)
         pending = b""
+    if lines:
+        yield numbered()
     if first is not None:
         # Kept after the end too: chunks that come later still follow on.
         state.update((first, last, next_line, pending, list(waiting), list(waiting.values())))
@@ -77,8 +85,9 @@ def end_markers(chunks: DataFrame) -> DataFrame:
 def live_log_lines(chunks: DataFrame) -> DataFrame:
     """Streaming numbered clean lines from a stream of (build_id, attr, seq, data, end)
     rows; end marks the end of a log."""
-    raw = chunks.select("build_id", "attr", "seq", "data", F.coalesce("end", F.lit(False)).alias("end")).groupBy(
-        "build_id", "attr").applyInPandasWithState(
+    # The keyed step knows an end marker by its missing data: every further column costs time per log.
+    data = F.when(F.col("end"), F.lit(None)).otherwise(F.coalesce("data", F.raise_error(F.lit("a log chunk has no data"))))
+    raw = chunks.select("build_id", "attr", "seq", data.alias("data")).groupBy("build_id", "attr").applyInPandasWithState(
         _split_lines, RAW_LINE_SCHEMA, LINE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     text = F.make_valid_utf8(F.col("raw").cast("string"))
     return raw.select("build_id", "attr", "line_no", clean_terminal(text).alias("line"))

@@ -6,7 +6,9 @@ import json
 import os
 import random
 from datetime import datetime, timezone
+from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -171,6 +173,32 @@ def test_chunks_out_of_order_lose_no_line(spark, out_dir):
     assert _rows(got, ["line_no", "line"]) == [(1, "a"), (2, "bc"), (3, "d"), (4, "early")]
 
 
+def _frames(chunks, key=(1, "x")):
+    """The frames in which lines of one log leave the keyed step, and the state it keeps."""
+    kept = []
+    state = SimpleNamespace(exists=False, update=kept.append)
+    batches = iter([pd.DataFrame(chunks, columns=["seq", "data"])])
+    return list(live_logs._split_lines(key, batches, state)), kept
+
+
+def test_lines_of_many_chunks_share_frames():
+    # Made-up log of small chunks, each with the end of one line and the start of the next.
+    frames, _ = _frames([(i, b"a\nb") for i in range(300)])
+    assert [len(f) for f in frames] == [300]
+    frames, _ = _frames([(i, b"a\n" * 100) for i in range(50)])
+    assert [len(f) for f in frames] == [live_logs.FRAME_LINES] * 5
+    assert [n for f in frames for n in f["line_no"]] == list(range(1, 5001))
+
+
+def test_odd_chunks_keep_their_lines():
+    # Made-up chunks: an empty one, one that comes twice, and a log without a name.
+    frames, kept = _frames([(1, b"a\nb"), (2, b""), (1, b"a\nb"), (3, b"c\nd")], key=(1, None))
+    assert [tuple(r) for f in frames for r in f.itertuples(index=False)] == [(1, None, 1, b"a"), (1, None, 2, b"bc")]
+    assert kept == [(1, 3, 3, b"d", [], [])]
+    frames, kept = _frames([(1, b"")])
+    assert frames == [] and kept == [(1, 1, 1, b"", [], [])]
+
+
 def _deliveries_by_file(spark, out_dir, rows):
     """A stream over made-up deliveries (seq, time, guid) that takes up one in each batch."""
     folder = f"{out_dir}/deliveries"
