live_warning_groups: leave out lines without a label by plain search

Symptom: Grouping warnings took about as much JVM CPU time as cleaning all log lines, though under a quarter of the lines are warnings or errors.
Evidence: Over 2.7 million stored lines, the filter's pattern alone took 18 s of CPU time and reading them 2 s; it scans every line twice.
Fix: A line must contain "warning:" or "error:" before the pattern is tried on it. The pattern still decides, so the groups are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2488 -> 1914 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.26 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10497 -> 8194 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 122 -> 101 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 2637 -> 2136 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.26 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -98,7 +98,10 @@ def warning_group_updates(lines: DataFrame) -> DataFrame:
     where each was first seen. In update mode every micro-batch publishes the groups it
     changed; the cap and the ranking are applied when the groups are read."""
     line = F.col("line")
-    kept = lines.where(is_kept_warning(line))
+    # Few lines have a label. A plain search for one leaves out the others before the pattern, which
+    # takes far longer, is tried on them.
+    labelled = line.contains("warning:") | line.contains("error:")
+    kept = lines.where(labelled & is_kept_warning(line))
     level, message = normalize_warning(line)
     return kept.select("build_id", "attr", "line_no", level.alias("level"), message.alias("message")).groupBy(
         "build_id", "attr", "level", "message").agg(

@@ -66,6 +66,18 @@ def test_live_warning_groups_equal_batch(spark, small, out_dir):
     assert _rows(got, cols) == _rows(logs.warning_groups(lines, 3), cols)
 
 
+def test_lines_without_a_label_are_left_out_by_plain_search(spark):
+    # Made-up lines: labels, lines without one, ignored ones, an empty and a missing line.
+    texts = ["warning: a", "trace: error: b", "warning a", "Error: c", "warning: unknown setting 'x'", "", None, "warning: a"]
+    lines = spark.createDataFrame([(1, "x", i, text) for i, text in enumerate(texts)], "build_id long, attr string, line_no long, line string")
+    updates = live_logs.warning_group_updates(lines)
+    condition = updates._jdf.queryExecution().optimizedPlan().toString().split("Filter ")[1]
+    assert 0 < condition.index("Contains(") < condition.index("RLIKE(")
+    got = live_logs.current_warning_groups(updates.withColumn("batch_id", F.lit(0)))
+    cols = ["build_id", "attr", "rank", "level", "message", "count"]
+    assert _rows(got, cols) == _rows(logs.warning_groups(lines), cols) and got.count() == 2
+
+
 def test_ingest_stream_equals_batch_with_late_lower_seq(spark, small, out_dir):
     lines_dir = f"{out_dir}/lines"
     table = pq.read_table(f"{small}/eval_lines.parquet")
